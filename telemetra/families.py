@@ -41,6 +41,16 @@ def header_path(column: str) -> str:
     return HEADER_PATHS.get(column, f"object.{column}")
 
 
+_EXPORT_NAMES = {path: name for name, path in HEADER_PATHS.items()}
+
+
+def export_name(path: str) -> str:
+    """Snake-case export column name of a source header path."""
+    if path in _EXPORT_NAMES:
+        return _EXPORT_NAMES[path]
+    return path.split(".", 1)[1] if path.startswith("object.") else path
+
+
 AIR_MEASURES = ("co2", "temperature", "humidity", "pressure")
 AIR_TEXT = tuple(f"{m}_{kind}" for m in AIR_MEASURES for kind in ("status", "message"))
 SOUND_MEASURES = ("LAeq", "LAI", "LAImax")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.families import BY_NAME, FAMILIES, NA_TOKENS, Family, header_path
+from telemetra.families import BY_NAME, FAMILIES, NA_TOKENS, Family, export_name, header_path
 
 
 def _q(name: str):
@@ -57,9 +57,14 @@ def whitelist_columns(df: DataFrame, family: Family) -> list[str]:
 
 
 def missing_columns(df: DataFrame, family: Family) -> list[str]:
-    """Whitelist header paths the file lacks, sorted."""
+    """Whitelist columns the file lacks, sorted, named as the file names its columns.
+
+    Files with dotted headers get header paths, snake-case files snake-case names.
+    """
     have = {header_path(c) for c in df.columns}
-    return sorted(p for p in family.export_whitelist if p not in have)
+    dotted = any("." in c for c in df.columns)
+    lacking = [p for p in family.export_whitelist if p not in have]
+    return sorted(lacking if dotted else [export_name(p) for p in lacking])
 
 
 def select_family_columns(df: DataFrame, family: Family) -> DataFrame:

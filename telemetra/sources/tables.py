@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from telemetra.families import BY_TABLE, OTHER_COLUMNS, OTHER_TABLE
+from telemetra.session import path_exists
 
 ALL_TABLES = ("em310_soterrados", "em500_co2", "ws302_sonido", OTHER_TABLE)
 
+# monotonically_increasing_id keeps the row number within a partition in its low 33 bits.
+_ROW_BITS = (1 << 33) - 1
+# Streamed batches take ids from their own range: batch b owns
+# [b * BATCH_ID_STRIDE + 1, (b + 1) * BATCH_ID_STRIDE], room for 2^36 rows per batch.
+BATCH_ID_STRIDE = 1 << 36
+
+
+def stored_columns(table: str) -> tuple:
+    """Columns of a stored table between ``id`` and ``created_at``."""
+    cols = BY_TABLE[table].table_columns if table in BY_TABLE else OTHER_COLUMNS
+    return ("time", *cols)
+
 
 def table_schema(table: str) -> str:
     """DDL of a stored table: id, time, its text columns, created_at."""
-    cols = BY_TABLE[table].table_columns if table in BY_TABLE else OTHER_COLUMNS
-    text = ", ".join(f"`{c}` string" for c in cols)
+    text = ", ".join(f"`{c}` string" for c in stored_columns(table)[1:])
     return f"id bigint, time timestamp, {text}, created_at timestamp"
 
 
@@ -25,43 +36,65 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 def ensure_table(spark: SparkSession, path: str, table: str) -> None:
     """Create an empty table at ``path`` unless one is already there."""
-    try:
-        spark.read.parquet(path).schema
+    if path_exists(spark, path):
         return
-    except AnalysisException:
-        pass
     spark.createDataFrame([], table_schema(table)).write.mode("ignore").parquet(path)
 
 
 def next_id(spark: SparkSession, path: str) -> int:
     """1 + the largest id stored at ``path`` (1 for an empty or absent table)."""
-    try:
-        top = spark.read.parquet(path).agg(F.max("id")).first()[0]
-    except AnalysisException:
-        top = None
+    top = spark.read.parquet(path).agg(F.max("id")).first()[0] if path_exists(spark, path) else None
     return 1 if top is None else int(top) + 1
 
 
 def with_row_ids(df: DataFrame, base) -> DataFrame:
-    """Add a unique ``id`` (``base`` + a per-partition counter) and ``created_at``.
+    """Prepend a dense unique ``id`` (``base``, ``base + 1``, ...) and append ``created_at``.
 
-    ``monotonically_increasing_id`` is unique within one write and needs no
-    shuffle; ``base`` keeps ids apart from earlier writes.
+    Positions come from per-partition row counts: a table with one row per
+    partition, whose size is bounded by the partition count, is broadcast
+    and turned into running offsets.  No shuffle of the rows themselves.
+    The input should be deterministic per partition (a scan or a persisted
+    batch), so the counts and the rows see the same partitions.
     """
     base_col = base if isinstance(base, Column) else F.lit(base).cast("long")
-    return df.select(
-        (base_col + F.monotonically_increasing_id()).alias("id"), "*",
+    cols = df.columns
+    tagged = df.withColumns({
+        "_pid": F.spark_partition_id(),
+        "_row": F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)),
+    })
+    per_part = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    return tagged.join(F.broadcast(offsets), "_pid").select(
+        (base_col + F.col("_off") + F.col("_row")).alias("id"), *cols,
         F.current_timestamp().alias("created_at"),
     )
 
 
-def append_readings(spark: SparkSession, df: DataFrame, path: str, table: str) -> None:
+def append_readings(spark: SparkSession, df: DataFrame, path: str, table: str, extra=()) -> None:
     """Append readings (stored columns without id and created_at) to a family table.
 
     Adds a row id and the load time; there is no deduplication, so appending
-    the same rows twice stores them twice.
+    the same rows twice stores them twice.  ``extra`` columns (such as the
+    source position) are kept after the stored ones.
     """
-    ensure_table(spark, path, table)
-    cols = [c for c in spark.createDataFrame([], table_schema(table)).columns if c not in ("id", "created_at")]
-    rows = with_row_ids(df.select(*cols), next_id(spark, path))
-    rows.select("id", *cols, "created_at").write.mode("append").parquet(path)
+    cols = list(stored_columns(table))
+    rows = with_row_ids(df.select(*cols, *extra), next_id(spark, path))
+    rows.select("id", *cols, "created_at", *extra).write.mode("append").parquet(path)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` of ``path``, replacing it.
+
+    With dynamic partition overwrite only that batch's partition is
+    replaced, so running the same batch again leaves one copy.
+    """
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def write_batch_readings(df: DataFrame, path: str, table: str, batch_id: int, extra=()) -> None:
+    """Store one micro-batch of readings with ids from the batch's own id range."""
+    cols = list(stored_columns(table))
+    rows = with_row_ids(df.select(*cols, *extra), batch_id * BATCH_ID_STRIDE + 1)
+    write_batch(rows.select("id", *cols, "created_at", *extra), path, batch_id)
