@@ -25,6 +25,8 @@ from telemetra.functions.validity import is_valid
 from telemetra.operators.envelope import decode_envelopes, event_time, has_key, null_key, route_flags, text_or_empty
 
 REASONS = ("malformed", "null_field", "unrouted", "invalid")
+ACCEPT_FLAG = {"EM310": "acc_em310", "EM500": "acc_em500", "WS302": "acc_ws302"}
+ROUTE_FLAG = {"EM310": "is_em310", "EM500": "is_em500", "WS302": "is_ws302"}
 
 
 def _any(cols) -> Column:
@@ -34,10 +36,11 @@ def _any(cols) -> Column:
     return out
 
 
-def acceptance(df: DataFrame) -> DataFrame:
+def acceptance(df: DataFrame, families=(EM310, EM500, WS302)) -> DataFrame:
     """Add ``acc_em310``, ``acc_em500``, ``acc_ws302`` and ``reason``.
 
-    ``reason`` is null for a record at least one family stores.
+    ``reason`` is null for a record at least one of ``families`` stores;
+    routing and the null-name rule also count only for those families.
     """
     obj = F.col("obj")
     broken_level = null_key("top", "object") | null_key("top", "deviceInfo") | null_key("info", "tags")
@@ -46,25 +49,26 @@ def acceptance(df: DataFrame) -> DataFrame:
     acc310 = base & F.col("is_em310") & is_valid(obj["distance"]) & is_valid(obj["status"])
     acc500 = base & F.col("is_em500") & ~null_air_name & _any([is_valid(obj[m]) for m in AIR_MEASURES])
     acc302 = base & F.col("is_ws302") & _any([is_valid(obj[m]) for m in SOUND_MEASURES])
-    routed = F.col("is_em310") | F.col("is_em500") | F.col("is_ws302")
     staged = df.withColumns({"acc_em310": acc310, "acc_em500": acc500, "acc_ws302": acc302})
-    accepted = F.col("acc_em310") | F.col("acc_em500") | F.col("acc_ws302")
+    names = {f.name for f in families}
+    accepted = _any([F.col(ACCEPT_FLAG[n]) for n in ("EM310", "EM500", "WS302") if n in names])
+    routed = _any([F.col(ROUTE_FLAG[n]) for n in ("EM310", "EM500", "WS302") if n in names])
+    null_field = broken_level
+    if "EM500" in names:
+        null_field = null_field | (F.col("is_em500") & null_air_name)
     reason = (
         F.when(accepted, F.lit(None).cast("string"))
         .when(~F.col("ok"), "malformed")
-        .when(broken_level | (F.col("is_em500") & null_air_name), "null_field")
+        .when(null_field, "null_field")
         .when(~routed, "unrouted")
         .otherwise("invalid")
     )
     return staged.withColumn("reason", reason)
 
 
-def prepare_records(df: DataFrame, now=None, value_col: str = "value") -> DataFrame:
+def prepare_records(df: DataFrame, now=None, value_col: str = "value", families=(EM310, EM500, WS302)) -> DataFrame:
     """Decode, route, time-stamp and judge every record of a topic batch."""
-    return acceptance(event_time(route_flags(decode_envelopes(df, value_col)), now))
-
-
-ACCEPT_FLAG = {"EM310": "acc_em310", "EM500": "acc_em500", "WS302": "acc_ws302"}
+    return acceptance(event_time(route_flags(decode_envelopes(df, value_col)), now), families)
 
 
 def family_columns(family: Family) -> dict:
