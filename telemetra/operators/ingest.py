@@ -111,10 +111,10 @@ def family_readings(prepared: DataFrame, family: Family, keep=("partition", "off
     )
 
 
-def rejected_records(prepared: DataFrame) -> DataFrame:
-    """Records no family stores: partition, offset, value text and reason."""
+def rejected_records(prepared: DataFrame, position=("partition", "offset")) -> DataFrame:
+    """Records no family stores: source position, value text and reason."""
     return prepared.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", F.col("value").cast("string").alias("value"), "reason"
+        *position, F.col("value").cast("string").alias("value"), "reason"
     )
 
 

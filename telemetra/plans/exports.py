@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from telemetra.families import BY_EXPORT, BY_NAME, EM310, EM500, FAMILIES, WS302, Family
 from telemetra.functions.timeparse import parse_iso_time
 from telemetra.operators import ingest
-from telemetra.operators.publish import envelopes_from_export
+from telemetra.operators.publish import encode_rows, envelopes_from_export
 from telemetra.session import read_table, run_dir, table_path, use_utc
 from telemetra.sources import exports as src
 from telemetra.sources.tables import append_readings
@@ -234,5 +234,18 @@ def backfill_tables_from_exports(spark: SparkSession, data_dir: str, now=None) -
     return out
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("annotations", "log")]
-BY_FAMILY = BY_NAME
+
+
+# Header path of each stored buried-sensor column in an envelope.
+EM310_PATHS = {
+    "device_name": "deviceInfo.deviceName",
+    "Address": "deviceInfo.tags.Address",
+    "Location": "deviceInfo.tags.Location",
+    "distance": "object.distance",
+    "status": "object.status",
+}
+
+
+def encode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored buried-sensor row serialised back to one compact JSON envelope."""
+    return encode_rows(_export(spark, data_dir, "em310_soterrados"), EM310_PATHS)

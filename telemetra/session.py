@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Taken from the session (``SparkContext.setCheckpointDir`` or the
     ``spark.checkpoint.dir`` setting).  It must be on storage every executor
-    can reach; jobs that need to write intermediate results refuse to run
-    without it rather than fall back to a machine-local folder.
+    can reach.  Only when neither is set and Spark runs in local mode, where
+    all executors share one machine, is a fresh local folder set; on a
+    cluster the jobs that need it refuse to run instead.
     """
     found = spark.sparkContext._jsc.sc().getCheckpointDir()
     if found.isDefined():
@@ -42,6 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf
+    if spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
     raise RuntimeError(
         "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
         "to a location every executor can reach"

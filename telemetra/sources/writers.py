@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.timeparse import iso_text
 from telemetra.operators.reshape import to_long
+from telemetra.session import path_exists
+from telemetra.sources.tables import next_id, with_row_ids
+
+LONG_SCHEMA = "id bigint, time timestamp, device_name string, variable string, valor string"
 
 
 def publish_messages(df: DataFrame, target: str, fmt: str = "text", options: dict | None = None) -> None:
@@ -61,11 +65,7 @@ def export_long(spark: SparkSession, df: DataFrame, target: str) -> None:
     The rows are written through Spark's job commit, so a failed run leaves
     no partial rows behind; each row gets a fresh unique id.
     """
-    from telemetra.sources.tables import next_id
-
-    base = next_id(spark, target)
-    melted = to_long(df).select(
-        (F.lit(base).cast("long") + F.monotonically_increasing_id()).alias("id"),
-        "time", "device_name", "variable", "valor",
-    )
-    melted.write.mode("append").parquet(target)
+    if not path_exists(spark, target):
+        spark.createDataFrame([], LONG_SCHEMA).write.mode("ignore").parquet(target)
+    melted = to_long(df).select("time", "device_name", "variable", "valor")
+    with_row_ids(melted, next_id(spark, target)).drop("created_at").write.mode("append").parquet(target)

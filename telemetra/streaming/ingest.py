@@ -50,15 +50,16 @@ class FamilyIngest:
         try:
             if prepared.isEmpty():
                 return
+            position = [c for c in POSITION if c in prepared.columns]
             for fam in self.families:
                 rows = ingest.family_readings(prepared, fam)
-                write_batch_readings(rows, self.path(fam.table), fam.table, batch_id, extra=POSITION)
+                write_batch_readings(rows, self.path(fam.table), fam.table, batch_id, extra=position)
             docs = None
             for fam in self.families:
                 part = ingest.family_documents(prepared, fam, batch_id)
                 docs = part if docs is None else docs.unionByName(part)
             write_batch(docs, self.path("documents"), batch_id)
-            write_batch(ingest.rejected_records(prepared), self.path("rejected"), batch_id)
+            write_batch(ingest.rejected_records(prepared, position), self.path("rejected"), batch_id)
             counts = prepared.agg(*[
                 F.count_if(F.col(ingest.ACCEPT_FLAG[f.name])).alias(f.name) for f in self.families
             ])

@@ -49,11 +49,13 @@ def read_envelope_stream(spark: SparkSession, source: str, fmt: str = "parquet",
 
     ``fmt="kafka"`` subscribes to topic ``source`` (pass
     ``kafka.bootstrap.servers`` in ``options``), starting at the earliest
-    offsets and not failing when old offsets have been deleted; any other
-    format reads dumped records (``TOPIC_SCHEMA``) from a folder or file.
+    offsets and not failing when old offsets have been deleted; ``text``
+    reads one message per line; any other format reads dumped records
+    (``TOPIC_SCHEMA``) from a folder or file.
     """
     if fmt == "kafka":
         opts = {"subscribe": source, "startingOffsets": "earliest", "failOnDataLoss": "false"}
         opts.update(options or {})
         return spark.readStream.format("kafka").options(**opts).load()
-    return stream_table(spark, source, fmt, TOPIC_SCHEMA, max_files_per_trigger)
+    schema = "value string" if fmt == "text" else TOPIC_SCHEMA
+    return stream_table(spark, source, fmt, schema, max_files_per_trigger)
