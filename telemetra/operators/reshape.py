@@ -12,7 +12,10 @@ from telemetra.functions.numeric import numeric
 def _text(df: DataFrame, c: str):
     kind = dict(df.dtypes)[c]
     if kind.startswith("timestamp"):
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        t = F.col(c)
+        whole = F.date_format(t, "yyyy-MM-dd HH:mm:ss")
+        # Six fraction digits only when the time has a fraction.
+        return F.when(F.date_trunc("second", t) == t, whole).otherwise(F.date_format(t, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
     return F.col(c).cast("string")
 
 
