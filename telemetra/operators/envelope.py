@@ -57,23 +57,29 @@ def text_or_empty(m, key: str) -> Column:
     return F.when(has_key(col, key), col[key]).otherwise(F.lit(""))
 
 
+def _emit(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add ``cols`` through a one-row generator.
+
+    Catalyst inlines projected expressions into filters it pushes down, which
+    would repeat a JSON parse once per use.  Filters on a generator's output
+    stay above it, so each parse here runs exactly once per record.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``ok``, ``top``, ``info``, ``tags`` and ``obj`` (one map per level).
 
     ``ok`` is true when the value is a JSON object (text after a complete
     object is tolerated).  A level that is absent, null or not an object
-    gives a null map.  Each level is decoded once, in its own projection.
+    gives a null map.  Each level is parsed once per record.
     """
     text = F.col(value_col).cast("string")
-    level1 = df.withColumn("top", F.from_json(text, TEXT_MAP))
-    level2 = level1.withColumns({
-        "info": F.from_json(F.col("top")["deviceInfo"], TEXT_MAP),
-        "obj": F.from_json(F.col("top")["object"], TEXT_MAP),
-    })
-    return level2.withColumns({
-        "tags": F.from_json(F.col("info")["tags"], TEXT_MAP),
-        "ok": F.col("top").isNotNull(),
-    })
+    level1 = _emit(df, top=F.from_json(text, TEXT_MAP))
+    level2 = _emit(level1, info=F.from_json(F.col("top")["deviceInfo"], TEXT_MAP),
+                   obj=F.from_json(F.col("top")["object"], TEXT_MAP))
+    level3 = _emit(level2, tags=F.from_json(F.col("info")["tags"], TEXT_MAP))
+    return level3.withColumn("ok", F.col("top").isNotNull())
 
 
 def _any_key(keys) -> Column:
@@ -108,13 +114,14 @@ def event_time(df: DataFrame, now=None) -> DataFrame:
     now_col = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     present = has_key("top", "time")
     raw = F.col("top")["time"]
-    parsed = parse_iso_time(raw)
+    df = _emit(df, _parsed_time=parse_iso_time(raw))
+    parsed = F.col("_parsed_time")
     return df.withColumns({
         "time_text": F.when(present, raw).otherwise(iso_text(now_col)),
         "defaulted": ~present,
         "event_time": F.when(present, parsed).otherwise(now_col),
         "time_bad": present & raw.isNotNull() & parsed.isNull(),
-    })
+    }).drop("_parsed_time")
 
 
 def flatten_maps(df: DataFrame) -> DataFrame:
@@ -139,10 +146,8 @@ def decode_typed(df: DataFrame, value_col: str = "value") -> DataFrame:
     messages.  Unknown keys (battery, flat dotted keys) are ignored.
     """
     text = F.col(value_col).cast("string")
-    parsed = df.withColumns({
-        "_env": F.from_json(text, TYPED_SCHEMA),
-        "_keys": F.json_object_keys(text),
-    }).where(F.col("_keys").isNotNull())
+    parsed = _emit(df, _env=F.from_json(text, TYPED_SCHEMA), _top=F.from_json(text, TEXT_MAP)) \
+        .where(F.col("_top").isNotNull()).drop("_top")
     env = F.col("_env")
     cols = {
         "time": env["time"],
@@ -156,7 +161,7 @@ def decode_typed(df: DataFrame, value_col: str = "value") -> DataFrame:
     for m in AIR_MEASURES:
         cols[f"{m}_status"] = env["object"][f"{m}_status"]
         cols[f"{m}_message"] = env["object"][f"{m}_message"]
-    return parsed.withColumns(cols).drop("_env", "_keys")
+    return parsed.withColumns(cols).drop("_env")
 
 
 CLASS_TARGETS = ("em310_soterrados", "em500_co2", "ws302_sonido", "otros")

@@ -57,3 +57,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer partitions.
+
+    A topic dump in one unsplittable file, or a topic with few partitions,
+    arrives as a handful of partitions while decoding JSON is CPU-bound.
+    Inputs that already have at least one partition per core (any large
+    input) are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -24,6 +24,7 @@ from telemetra.families import FAMILIES
 from telemetra.functions.timeparse import parse_iso_time
 from telemetra.operators import envelope as env
 from telemetra.operators import ingest
+from telemetra.session import spread_if_narrow
 from telemetra.sources.tables import write_batch, write_batch_readings
 
 POSITION = ("partition", "offset")
@@ -45,7 +46,7 @@ class FamilyIngest:
         return f"{self.out_dir}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prepared = ingest.prepare_records(batch, self.now, families=self.families)
+        prepared = ingest.prepare_records(spread_if_narrow(batch), self.now, families=self.families)
         prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if prepared.isEmpty():
@@ -112,7 +113,7 @@ class ClassifiedIngest:
         self.out_dir = out_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        flat = classify_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        flat = classify_batch(spread_if_narrow(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if flat.isEmpty():
                 return
