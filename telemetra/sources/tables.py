@@ -71,14 +71,33 @@ def with_row_ids(df: DataFrame, base) -> DataFrame:
     )
 
 
-def append_readings(spark: SparkSession, df: DataFrame, path: str, table: str, extra=()) -> None:
+def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the four reading tables under ``root`` where absent, then list them.
+
+    Returns one row per table: its name, path and column names.
+    """
+    rows = []
+    for table in ALL_TABLES:
+        path = f"{root.rstrip('/')}/{table}"
+        ensure_table(spark, path, table)
+        rows.append((table, path, spark.read.parquet(path).columns))
+    return spark.createDataFrame(rows, "table string, path string, columns array<string>")
+
+
+def append_readings(spark: SparkSession, df: DataFrame, path: str, table: str, extra=(),
+                    fmt: str = "parquet", options: dict | None = None) -> None:
     """Append readings (stored columns without id and created_at) to a family table.
 
     Adds a row id and the load time; there is no deduplication, so appending
     the same rows twice stores them twice.  ``extra`` columns (such as the
-    source position) are kept after the stored ones.
+    source position) are kept after the stored ones.  With ``fmt="jdbc"``
+    (``options`` holding url, dbtable and credentials) the database assigns
+    id and load time itself, and each partition commits on its own.
     """
     cols = list(stored_columns(table))
+    if fmt == "jdbc":
+        df.select(*cols).write.format("jdbc").options(**(options or {})).mode("append").save()
+        return
     rows = with_row_ids(df.select(*cols, *extra), next_id(spark, path))
     rows.select("id", *cols, "created_at", *extra).write.mode("append").parquet(path)
 
