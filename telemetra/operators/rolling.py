@@ -13,7 +13,6 @@ An unpartitioned window would pull every row into one task.  Instead:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +22,13 @@ _INDEX_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index i
 
 def global_positions(df: DataFrame, order: list) -> DataFrame:
     """Add ``pos`` (1-based) in the total order given by ``order`` (must be unique)."""
-    # Persisted so that the partition counts and the rows see the very same
-    # partitions; a lost block is recomputed from the same range bounds.
+    # The counts and the rows come from the same sort exchange (reused in the
+    # plan), and a total order makes each partition's content and order
+    # deterministic, so a lost partition is recomputed identically.
     ordered = df.orderBy(*order).withColumns({
         "_pid": F.spark_partition_id(),
         "_idx": F.monotonically_increasing_id().bitwiseAND(F.lit(_INDEX_BITS)),
-    }).persist(StorageLevel.MEMORY_AND_DISK)
+    })
     per_part = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.families import AIR_MEASURES
-from telemetra.functions.bands import noise_band
 from telemetra.functions.calendar import calendar_parts as _calendar_parts
 from telemetra.functions.numeric import numeric
 from telemetra.functions.validity import is_valid

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.families import BY_EXPORT, BY_NAME, EM310, EM500, FAMILIES, WS302, Family
+from telemetra.families import BY_EXPORT, EM310, EM500, FAMILIES, WS302, Family
 from telemetra.functions.timeparse import parse_iso_time
 from telemetra.operators import ingest
 from telemetra.operators.publish import encode_rows, envelopes_from_export
@@ -25,9 +25,6 @@ from telemetra.sources.writers import append_documents, publish_messages
 
 log = logging.getLogger(__name__)
 
-EXPORT_TABLES = tuple(f.export for f in FAMILIES)
-
-
 def _export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, data_dir, table)
