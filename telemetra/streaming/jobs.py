@@ -68,7 +68,9 @@ def ingest_ws302_stream(spark: SparkSession, data_dir: str, now=None) -> DataFra
 def stream_batch_counts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Readings stored per micro-batch and family by a three-family ingest."""
     out = run_family_ingest(spark, data_dir, FAMILIES, now)
-    return spark.read.parquet(f"{out}/batch_counts").select("batch_id", "family", "n")
+    counts = spark.read.parquet(f"{out}/batch_counts")
+    # The batch id comes back from the partition folder name; keep it a bigint.
+    return counts.select(F.col("batch_id").cast("long").alias("batch_id"), "family", "n")
 
 
 # Output columns of the classified ingest.
