@@ -1,15 +1,26 @@
-"""Exact quartiles, box-plot statistics and summary statistics.
+"""Exact quartiles, box-plot statistics and summary statistics, safe for hot groups.
 
 Box plots use type-5 quantiles (position ``n*p + 0.5``, clamped to
 ``[1, n]``, linear interpolation between neighbours); summary statistics use
 type 7 (position ``(n - 1)p + 1``), as pandas ``describe`` does.
 
-Exact ranks come from a cumulative count over each group's *distinct*
-values: readings are first reduced to ``(group, value, count)`` with a
-map-side partial aggregate, so a hot group costs one task proportional to its
-number of distinct values (bounded by the sensor's resolution), not to its
-number of readings.  Whiskers and outliers are window aggregates over the
-same partitioning, so the whole computation uses one shuffle on the group.
+No group is ever processed by a single task, so a device or address holding
+a third of all readings costs no more than any other slice of the data:
+
+1. readings are reduced to ``(group, value, count)`` by a partial
+   (map-side) aggregate;
+2. those rows are range-sorted by ``(group, value)``, which spreads a hot
+   group over many partitions;
+3. per ``(partition, group)`` totals -- at most one row per partition plus
+   one per group -- give each slice the number of the group's values that
+   come before it, so every distinct value gets its rank range ``[lo, hi]``
+   and its group size ``n``;
+4. the rows holding the ranks a quantile needs are filtered out (a few per
+   group) and interpolated;
+5. whiskers, outliers, counts and means are partial aggregates against the
+   group's fences, joined back by group key.  Adaptive execution broadcasts
+   the per-group table when its measured size is small and splits skewed
+   partitions otherwise.
 """
 
 from __future__ import annotations
@@ -20,6 +31,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.numeric import numeric
 
 QUARTILES = (0.25, 0.5, 0.75)
+_ALL = "_all"
 
 
 def _position(n: Column, p: float, kind: int) -> Column:
@@ -28,61 +40,77 @@ def _position(n: Column, p: float, kind: int) -> Column:
     return (n - 1) * p + 1
 
 
-def _value_at(rank: Column, group_w) -> Column:
-    """The distinct value whose rank range [lo, hi] holds ``rank``, for every row."""
-    return F.max(F.when((F.col("_lo") <= rank) & (rank <= F.col("_hi")), F.col("v"))).over(group_w)
-
-
-def _quantile(p: float, kind: int, group_w) -> Column:
-    h = _position(F.col("_n"), p, kind)
-    lo, hi = F.floor(h), F.ceil(h)
-    v_lo, v_hi = _value_at(lo, group_w), _value_at(hi, group_w)
-    return v_lo + (h - lo) * (v_hi - v_lo)
+def ranked_values(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct values of column ``v`` per group with ``_c`` (count), rank range ``_lo``..``_hi`` and ``_n``."""
+    counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("_c"))
+    ordered = counted.orderBy(*keys, "v").withColumn("_pid", F.spark_partition_id())
+    spans = ordered.groupBy("_pid", *keys).agg(F.sum("_c").alias("_span"))
+    by_group = Window.partitionBy(*keys)
+    earlier = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        "_pid", *keys,
+        F.coalesce(F.sum("_span").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_span").over(by_group).alias("_n"),
+    )
+    within = Window.partitionBy("_pid", *keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ordered.join(spans, ["_pid", *keys])
+        .withColumn("_hi", F.col("_before") + F.sum("_c").over(within))
+        .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
+        .drop("_pid", "_before")
+    )
 
 
-def _ranked(values: DataFrame, keys: list[str]) -> tuple[DataFrame, object]:
-    """Distinct values per group with their rank range and the group size."""
-    counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("_c"))
-    group_w = Window.partitionBy(*keys)
-    order_w = group_w.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumns({
-        "_hi": F.sum("_c").over(order_w),
-        "_n": F.sum("_c").over(group_w),
-    }).withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-    return ranked, group_w
+def quantiles(ranked: DataFrame, keys: list[str], probs, kind: int, names) -> DataFrame:
+    """One row per group with the exact quantile of each probability, named by ``names``."""
+    picks = []
+    for i, p in enumerate(probs):
+        h = _position(F.col("_n"), p, kind)
+        picks.append(F.struct(F.lit(i).alias("i"), h.alias("h")))
+    needed = ranked.select(*keys, "v", "_lo", "_hi", F.explode(F.array(*picks)).alias("_q"))
+    h = F.col("_q.h")
+    low, high = F.floor(h), F.ceil(h)
+    holds_low = (F.col("_lo") <= low) & (low <= F.col("_hi"))
+    holds_high = (F.col("_lo") <= high) & (high <= F.col("_hi"))
+    per_prob = (
+        needed.where(holds_low | holds_high)
+        .groupBy(*keys, F.col("_q.i").alias("_i"))
+        .agg(
+            F.first(h).alias("_h"),
+            F.max(F.when(holds_low, F.col("v"))).alias("_v_low"),
+            F.max(F.when(holds_high, F.col("v"))).alias("_v_high"),
+        )
+        .withColumn("_value", F.col("_v_low") + (F.col("_h") - F.floor("_h")) * (F.col("_v_high") - F.col("_v_low")))
+    )
+    return per_prob.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_i") == i, F.col("_value"))).alias(name) for i, name in enumerate(names)
+    ])
 
 
 def box_stats_values(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Box statistics of column ``v`` per group of ``keys`` (no null values).
+    """Box statistics of column ``v`` per group of ``keys`` (no null values or keys).
 
     Columns: keys, readings, q1, median, q3, lower_whisker, upper_whisker,
     outliers, mean.
     """
-    work_keys = keys or ["_all"]
+    work_keys = keys or [_ALL]
     if not keys:
-        values = values.withColumn("_all", F.lit(0))
-    ranked, group_w = _ranked(values, work_keys)
-    q = ranked.withColumns({
-        "q1": _quantile(0.25, 5, group_w),
-        "median": _quantile(0.5, 5, group_w),
-        "q3": _quantile(0.75, 5, group_w),
-    })
+        values = values.withColumn(_ALL, F.lit(0))
+    ranked = ranked_values(values, work_keys)
+    quarts = quantiles(ranked, work_keys, QUARTILES, 5, ("q1", "median", "q3"))
     iqr = F.col("q3") - F.col("q1")
-    inside_lo = F.col("v") >= F.col("q1") - 1.5 * iqr
-    inside_hi = F.col("v") <= F.col("q3") + 1.5 * iqr
-    q = q.withColumns({
-        "lower_whisker": F.min(F.when(inside_lo, F.col("v"))).over(group_w),
-        "upper_whisker": F.max(F.when(inside_hi, F.col("v"))).over(group_w),
-    })
-    outside = (F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))
-    out = q.groupBy(*work_keys).agg(
+    low_fence, high_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
+    counted = ranked.select(*work_keys, "v", "_c")
+    out = counted.join(quarts, work_keys).groupBy(*work_keys).agg(
         F.sum("_c").alias("readings"),
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
-        F.first("lower_whisker").alias("lower_whisker"), F.first("upper_whisker").alias("upper_whisker"),
-        F.coalesce(F.sum(F.when(outside, F.col("_c"))), F.lit(0)).alias("outliers"),
+        F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("lower_whisker"),
+        F.max(F.when(F.col("v") <= high_fence, F.col("v"))).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when((F.col("v") < low_fence) | (F.col("v") > high_fence), F.col("_c"))), F.lit(0))
+        .alias("outliers"),
         (F.sum(F.col("v") * F.col("_c")) / F.sum("_c")).alias("mean"),
     )
-    return out.drop("_all") if not keys else out
+    return out.drop(_ALL) if not keys else out
 
 
 def box_by_group(df: DataFrame, key: str, measure: str) -> DataFrame:
@@ -97,49 +125,49 @@ def box_overall(df: DataFrame, measure: str) -> DataFrame:
     """Box statistics and mean of ``measure`` over the whole table; one row always."""
     values = df.select(numeric(measure).alias("v")).where(F.col("v").isNotNull())
     stats = box_stats_values(values, [])
-    empty_row = df.sparkSession.range(1).select(F.lit(0).alias("_k"))
-    cols = ["q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers", "mean"]
+    one = df.sparkSession.range(1).select(F.lit(0).alias("_k"))
     # Left join onto a single row keeps one row for empty input.
-    joined = empty_row.join(stats.withColumn("_k", F.lit(0)), "_k", "left")
+    joined = one.join(stats.withColumn("_k", F.lit(0)), "_k", "left")
     return joined.select(
         F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("readings"),
-        *[F.col(c) for c in cols[:-2]],
-        F.col("outliers").cast("long").alias("outliers"), F.col("mean"),
+        "q1", "median", "q3", "lower_whisker", "upper_whisker",
+        F.coalesce(F.col("outliers"), F.lit(0)).cast("long").alias("outliers"), "mean",
     )
 
 
 def box_outliers(df: DataFrame, key: str, measure: str) -> DataFrame:
     """Readings outside their group's whiskers: id, grp, value.
 
-    The per-group statistics (one row per group) are joined back to the
-    readings; adaptive execution broadcasts them when their measured size is
-    small and splits skewed groups otherwise.
+    A reading is outside the whiskers exactly when it is beyond the fences
+    (1.5 IQR from the quartiles), so only the per-group fences are joined back.
     """
     values = df.select("id", F.col(key).alias("grp"), numeric(measure).alias("v")).where(
         F.col("v").isNotNull() & F.col("grp").isNotNull()
     )
-    stats = box_stats_values(values.select("grp", "v"), ["grp"]).select("grp", "lower_whisker", "upper_whisker")
+    quarts = quantiles(ranked_values(values.select("grp", "v"), ["grp"]), ["grp"], QUARTILES, 5, ("q1", "median", "q3"))
+    iqr = F.col("q3") - F.col("q1")
+    fences = quarts.select("grp", (F.col("q1") - 1.5 * iqr).alias("_low"), (F.col("q3") + 1.5 * iqr).alias("_high"))
     return (
-        values.join(stats, "grp")
-        .where((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")))
+        values.join(fences, "grp")
+        .where((F.col("v") < F.col("_low")) | (F.col("v") > F.col("_high")))
         .select("id", "grp", F.col("v").alias("value"))
     )
 
 
 def describe_values(values: DataFrame) -> DataFrame:
-    """count, mean, std (sample), min, q25, median, q75, max of column ``v``.
+    """count, mean, std (sample), min, q25, median, q75, max of column ``v``; one row always.
 
-    Quartiles are exact type-7 percentiles; ``percentile`` keeps one count per
-    distinct value, merged map-side, so its state is bounded by the number of
-    distinct values.
+    Quartiles are exact type-7 quantiles from the same rank machinery as the
+    box plots, so no task holds all of the values.
     """
-    pct = F.percentile(F.col("v"), F.array(*[F.lit(p) for p in QUARTILES]))
-    return values.agg(
+    moments = values.agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), pct.alias("_q"), F.max("v").alias("max"),
-    ).select(
-        "count", "mean", "std", "min",
-        F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max",
+        F.min("v").alias("min"), F.max("v").alias("max"),
+    ).withColumn(_ALL, F.lit(0))
+    ranked = ranked_values(values.withColumn(_ALL, F.lit(0)), [_ALL])
+    quarts = quantiles(ranked, [_ALL], QUARTILES, 7, ("q25", "median", "q75"))
+    return moments.join(quarts, _ALL, "left").select(
+        "count", "mean", "std", "min", "q25", "median", "q75", "max",
     )
 
 

@@ -160,3 +160,35 @@ def test_table_counts_keep_empty_tables(spark):
     empty = spark.range(0)
     rows = {r["tabla"]: r["count"] for r in reshape.table_counts({"a": full, "b": empty, "c": full}).collect()}
     assert rows == {"a": 3, "b": 0, "c": 3}
+
+
+def test_hot_group_box_and_describe_match_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    # One address holds a third of the readings, each with its own value.
+    hot = rng.normal(60, 8, 3000).round(3)
+    cold = {f"site-{i}": rng.normal(50 + i, 5, 300).round(1) for i in range(20)}
+    rows = [("hot", f"{v}") for v in hot] + [(k, f" {v} ") for k, vs in cold.items() for v in vs]
+    rows += [("hot", "err"), (None, "50"), ("", "1e3")]
+    df = spark.createDataFrame(rows, "Address string, LAeq string").repartition(16)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        boxes = {r["Address"]: r for r in dist.box_by_group(df, "Address", "LAeq").collect()}
+        summary = dist.describe_measure(df, "LAeq").first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    for key, values in [("hot", hot), ("site-3", cold["site-3"])]:
+        q1, med, q3 = np.percentile(values, [25, 50, 75], method="hazen")
+        row = boxes[key]
+        assert (row["q1"], row["median"], row["q3"]) == pytest.approx((q1, med, q3))
+        iqr = q3 - q1
+        inside = values[(values >= q1 - 1.5 * iqr) & (values <= q3 + 1.5 * iqr)]
+        assert (row["lower_whisker"], row["upper_whisker"]) == pytest.approx((inside.min(), inside.max()))
+        assert row["outliers"] == len(values) - len(inside) and row["readings"] == len(values)
+    everything = np.concatenate([hot, *cold.values(), [50.0, 1000.0]])
+    assert summary["count"] == len(everything)
+    assert (summary["q25"], summary["median"], summary["q75"]) == pytest.approx(
+        tuple(np.percentile(everything, [25, 50, 75], method="linear")))
+    assert summary["std"] == pytest.approx(np.std(everything, ddof=1))
