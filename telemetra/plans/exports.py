@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.families import BY_EXPORT, EM310, EM500, FAMILIES, WS302, Family
 from telemetra.functions.timeparse import parse_iso_time
-from telemetra.operators import ingest
 from telemetra.operators.publish import encode_rows, envelopes_from_export
 from telemetra.session import read_table, run_dir, table_path, use_utc
 from telemetra.sources import exports as src
-from telemetra.sources.tables import append_readings
-from telemetra.sources.writers import append_documents, publish_messages
+from telemetra.sources.writers import publish_messages
+from telemetra.streaming.ingest import FILES_PER_BATCH, ExportIngest, run_to_end
+from telemetra.streaming.sources import stream_table
 
 log = logging.getLogger(__name__)
 
@@ -183,42 +182,29 @@ def _stored_text_fields(family: Family) -> tuple:
     return (*family.measures, "status")
 
 
-def backfill_readings(export: DataFrame, family: Family, now=None) -> DataFrame:
-    """The rows a family's ingest stores from its export, without a topic in between.
+def backfill_tables_from_exports(spark: SparkSession, data_dir: str, now=None,
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Load the three exports into the family tables and documents, as publishing then ingesting would.
 
-    Each kept export row is encoded exactly as the publisher would and
-    judged by that family's ingest rule only.
-    """
-    envelopes = envelopes_from_export(export, family, now)
-    prepared = ingest.prepare_records(envelopes, now)
-    return ingest.family_readings(prepared, family, keep=())
-
-
-def backfill_tables_from_exports(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    """Load the three exports into the family tables and documents in one batch.
-
-    Writes under a fresh folder of the shared work folder and returns the
-    stored readings as (family, time, device_name, Address, Location,
-    measures), read back from the written tables.
+    Each export is read as a file stream in bounded micro-batches; every row
+    becomes its publisher envelope and goes through its family's ingest rule
+    only.  Outputs go under one folder per family in a fresh folder of the
+    shared work folder.  Returns the stored readings as (family, time,
+    device_name, Address, Location, measures), read back from the tables,
+    and logs per-file counts.
     """
     use_utc(spark)
     out_dir = run_dir(spark, "backfill")
     parts = []
     for fam in FAMILIES:
-        export = read_table(spark, data_dir, fam.export)
-        envelopes = envelopes_from_export(export, fam, now)
-        # Read twice (table and documents): decode once.
-        prepared = ingest.prepare_records(envelopes, now).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            table = f"{out_dir}/{fam.table}"
-            append_readings(spark, ingest.family_readings(prepared, fam, keep=()), table, fam.table)
-            append_documents(ingest.family_documents(prepared, fam, 0, keep=()), f"{out_dir}/documents")
-        finally:
-            prepared.unpersist()
-        stored = spark.read.parquet(table)
-        fields = _stored_text_fields(fam)
+        folder = f"{out_dir}/{fam.name.lower()}"
+        source = stream_table(spark, table_path(data_dir, fam.export), max_files_per_trigger=files_per_batch)
+        run_to_end(source, ExportIngest(folder, fam, now), folder)
+        stored = spark.read.parquet(f"{folder}/{fam.table}")
+        counts = spark.read.parquet(f"{folder}/batch_counts").agg(F.sum("n")).first()[0] or 0
+        log.info("%s: %d readings stored", fam.export, counts)
         pairs = []
-        for f in fields:
+        for f in _stored_text_fields(fam):
             pairs += [F.lit(f), F.col(f)]
         parts.append(stored.select(
             F.lit(fam.name).alias("family"), "time",
@@ -231,8 +217,6 @@ def backfill_tables_from_exports(spark: SparkSession, data_dir: str, now=None) -
     return out
 
 
-
-
 # Header path of each stored buried-sensor column in an envelope.
 EM310_PATHS = {
     "device_name": "deviceInfo.deviceName",

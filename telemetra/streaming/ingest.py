@@ -24,10 +24,14 @@ from telemetra.families import FAMILIES
 from telemetra.functions.timeparse import parse_iso_time
 from telemetra.operators import envelope as env
 from telemetra.operators import ingest
+from telemetra.operators.publish import envelopes_from_export
 from telemetra.session import spread_if_narrow
 from telemetra.sources.tables import write_batch, write_batch_readings
 
 POSITION = ("partition", "offset")
+# Files per micro-batch when a backlog of files is loaded: bounds what one
+# batch persists while it is written (about 128 GB at 128 MB per file).
+FILES_PER_BATCH = 1024
 
 
 def checkpoint_path(out_dir: str) -> str:
@@ -70,6 +74,29 @@ class FamilyIngest:
             prepared.unpersist()
 
 
+class ExportIngest:
+    """``foreachBatch`` function loading export rows into one family's outputs.
+
+    Each row becomes the envelope the publisher would send, and that envelope
+    goes through the family's ingest rule, exactly as publishing then
+    ingesting would store it.
+    """
+
+    def __init__(self, out_dir: str, family, now=None):
+        self.family = family
+        self.now = now
+        self.ingest = FamilyIngest(out_dir, (family,), now)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.ingest(envelopes_from_export(batch, self.family, self.now), batch_id)
+
+
+def run_to_end(source: DataFrame, handler, out_dir: str) -> None:
+    """Process everything the source holds now in bounded micro-batches, then stop."""
+    source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path(out_dir)) \
+        .trigger(availableNow=True).start().awaitTermination()
+
+
 def start_family_ingest(source: DataFrame, out_dir: str, families=FAMILIES, now=None,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start ingesting a topic stream into ``out_dir`` (outputs and checkpoint).
