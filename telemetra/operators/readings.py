@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.numeric import numeric
@@ -17,8 +17,31 @@ def newest_first(time_col: str = "time", id_col: str = "id"):
     return [F.desc_nulls_last(time_col), F.desc(id_col)]
 
 
+def newest_cutoff(df: DataFrame, n: int, time_col: str = "time"):
+    """Start of the newest hour at which at least ``n`` timed rows are reached, or None.
+
+    One pass over the time column alone builds an hourly histogram (its size
+    is bounded by the hours in the history, not by the data), and the running
+    count from the newest hour finds the cutoff.
+    """
+    hours = df.where(F.col(time_col).isNotNull()).groupBy(F.date_trunc("hour", F.col(time_col)).alias("_h")) \
+        .agg(F.count(F.lit(1)).alias("_c"))
+    newer = Window.orderBy(F.desc("_h")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hours.withColumn("_cum", F.sum("_c").over(newer)).where(F.col("_cum") >= n).agg(F.max("_h")).first()[0]
+
+
 def latest_readings(df: DataFrame, n: int = NEWEST_ROWS) -> DataFrame:
-    """The newest ``n`` rows, before any cleaning (planned as a distributed top-k)."""
+    """The newest ``n`` rows, before any cleaning.
+
+    Rows older than the hour where the newest ``n`` are complete cannot be
+    among them, so they are filtered out first (the literal cutoff reaches
+    the Parquet scan) and the top-k only sees the rows from that hour on.
+    Null times sort last, so they matter only when fewer than ``n`` rows
+    have a time.
+    """
+    cutoff = newest_cutoff(df, n)
+    if cutoff is not None:
+        df = df.where(F.col("time") >= F.lit(cutoff))
     return df.orderBy(*newest_first()).limit(n)
 
 

@@ -192,3 +192,13 @@ def test_hot_group_box_and_describe_match_numpy(spark):
     assert (summary["q25"], summary["median"], summary["q75"]) == pytest.approx(
         tuple(np.percentile(everything, [25, 50, 75], method="linear")))
     assert summary["std"] == pytest.approx(np.std(everything, ddof=1))
+
+
+def test_newest_rows_cut_matches_a_plain_sort(spark, sf001):
+    from telemetra.operators.readings import latest_readings
+
+    table = spark.read.parquet(f"{sf001}/ws302_sonido.parquet")
+    for n in (1, 57, 1000, 3059, 5000):
+        got = [r["id"] for r in latest_readings(table, n).collect()]
+        expected = [r["id"] for r in table.orderBy(*newest_first()).limit(n).collect()]
+        assert got == expected, n
