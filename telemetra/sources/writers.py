@@ -59,13 +59,20 @@ def export_records(df: DataFrame, target: str, fmt: str = "parquet") -> bool:
     return True
 
 
-def export_long(spark: SparkSession, df: DataFrame, target: str) -> None:
+def export_long(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet",
+                options: dict | None = None) -> None:
     """Create the long table if absent and append the melted rows in one job.
 
-    The rows are written through Spark's job commit, so a failed run leaves
-    no partial rows behind; each row gets a fresh unique id.
+    Parquet rows are written through Spark's job commit, so a failed run
+    leaves no partial rows behind; each row gets a fresh unique id.  With
+    ``fmt="jdbc"`` (``options`` holding url, dbtable and credentials) Spark
+    creates the table when absent and the database assigns the ids; each
+    partition commits on its own there.
     """
+    melted = to_long(df).select("time", "device_name", "variable", "valor")
+    if fmt == "jdbc":
+        melted.write.format("jdbc").options(**(options or {})).mode("append").save()
+        return
     if not path_exists(spark, target):
         spark.createDataFrame([], LONG_SCHEMA).write.mode("ignore").parquet(target)
-    melted = to_long(df).select("time", "device_name", "variable", "valor")
     with_row_ids(melted, next_id(spark, target)).drop("created_at").write.mode("append").parquet(target)
