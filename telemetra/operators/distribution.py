@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.numeric import numeric
+from telemetra.session import cut
 
 QUARTILES = (0.25, 0.5, 0.75)
 _ALL = "_all"
@@ -43,7 +44,8 @@ def _position(n: Column, p: float, kind: int) -> Column:
 def ranked_values(values: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct values of column ``v`` per group with ``_c`` (count), rank range ``_lo``..``_hi`` and ``_n``."""
     counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("_c"))
-    ordered = counted.orderBy(*keys, "v").withColumn("_pid", F.spark_partition_id())
+    # Written once: the slice totals and the rows both read the sorted table.
+    ordered = cut(counted.orderBy(*keys, "v").withColumn("_pid", F.spark_partition_id()), "ranked")
     spans = ordered.groupBy("_pid", *keys).agg(F.sum("_c").alias("_span"))
     by_group = Window.partitionBy(*keys)
     earlier = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,19 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetra.session import cut
+
 BLOCK_ROWS = 1 << 20
 _INDEX_BITS = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def global_positions(df: DataFrame, order: list) -> DataFrame:
     """Add ``pos`` (1-based) in the total order given by ``order`` (must be unique)."""
-    # The counts and the rows come from the same sort exchange (reused in the
-    # plan), and a total order makes each partition's content and order
-    # deterministic, so a lost partition is recomputed identically.
-    ordered = df.orderBy(*order).withColumns({
+    # Sorted once and written: the counts and the rows both read the same
+    # numbered table, so the sort never runs twice.
+    ordered = cut(df.orderBy(*order).withColumns({
         "_pid": F.spark_partition_id(),
         "_idx": F.monotonically_increasing_id().bitwiseAND(F.lit(_INDEX_BITS)),
-    })
+    }), "positions")
     per_part = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))

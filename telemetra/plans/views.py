@@ -22,7 +22,7 @@ from telemetra.operators import distribution as dist
 from telemetra.operators import reshape
 from telemetra.operators.readings import NEWEST_ROWS, filter_time_range, latest_readings, measure_values, newest_first
 from telemetra.operators.rolling import moving_mean
-from telemetra.session import read_table, run_dir, use_utc
+from telemetra.session import cut, read_table, use_utc
 
 FIGURE_SCHEMA = "figure string, series string, x string, value double"
 
@@ -64,9 +64,7 @@ def _time_text(c: str = "time") -> Column:
 def newest_rows(spark: SparkSession, data_dir: str, table: str, n: int) -> DataFrame:
     """The newest ``n`` rows of a table, written once to the shared work folder and read back."""
     use_utc(spark)
-    path = f"{run_dir(spark, f'newest-{table}')}/rows"
-    latest_readings(read_table(spark, data_dir, table), n).write.parquet(path)
-    return spark.read.parquet(path)
+    return cut(latest_readings(read_table(spark, data_dir, table), n), f"newest-{table}")
 
 
 BOX_STATS = ("readings", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")

@@ -71,3 +71,15 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def cut(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under a fresh folder of the shared work folder and read it back.
+
+    Ends the lineage there: later steps that use the result more than once
+    read the written table instead of recomputing (and re-sorting) it, and a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
