@@ -112,8 +112,32 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
-def write_batch_readings(df: DataFrame, path: str, table: str, batch_id: int, extra=()) -> None:
-    """Store one micro-batch of readings with ids from the batch's own id range."""
+def write_batch_readings(df: DataFrame, path: str, table: str, batch_id: int, extra=(), offsets=None) -> None:
+    """Store one micro-batch of readings with ids from the batch's own id range.
+
+    ``offsets`` optionally maps partition id to the number of this table's
+    rows in earlier partitions (already known to the caller), which saves
+    the counting pass.
+    """
     cols = list(stored_columns(table))
-    rows = with_row_ids(df.select(*cols, *extra), batch_id * BATCH_ID_STRIDE + 1)
+    base = batch_id * BATCH_ID_STRIDE + 1
+    if offsets is None:
+        rows = with_row_ids(df.select(*cols, *extra), base)
+    else:
+        rows = with_known_offsets(df.select(*cols, *extra), base, offsets)
     write_batch(rows.select("id", *cols, "created_at", *extra), path, batch_id)
+
+
+def with_known_offsets(df: DataFrame, base: int, offsets: dict) -> DataFrame:
+    """As ``with_row_ids``, with the per-partition offsets given (one entry per partition)."""
+    spark = df.sparkSession
+    table = spark.createDataFrame(sorted(offsets.items()), "_pid int, _off bigint")
+    cols = df.columns
+    tagged = df.withColumns({
+        "_pid": F.spark_partition_id(),
+        "_row": F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)),
+    })
+    return tagged.join(F.broadcast(table), "_pid").select(
+        (F.lit(base).cast("long") + F.col("_off") + F.col("_row")).alias("id"), *cols,
+        F.current_timestamp().alias("created_at"),
+    )

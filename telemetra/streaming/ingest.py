@@ -53,23 +53,32 @@ class FamilyIngest:
         prepared = ingest.prepare_records(spread_if_narrow(batch), self.now, families=self.families)
         prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if prepared.isEmpty():
+            # One pass gives, per partition, the records and each family's
+            # accepted rows: a table bounded by the partition count.
+            names = [f.name for f in self.families]
+            per_part = prepared.groupBy(F.spark_partition_id().alias("_pid")).agg(
+                F.count(F.lit(1)).alias("_records"),
+                *[F.count_if(F.col(ingest.ACCEPT_FLAG[n])).alias(n) for n in names],
+            ).collect()
+            if not per_part or sum(r["_records"] for r in per_part) == 0:
                 return
             position = [c for c in POSITION if c in prepared.columns]
             for fam in self.families:
+                offsets, running = {}, 0
+                for r in sorted(per_part, key=lambda r: r["_pid"]):
+                    offsets[r["_pid"]] = running
+                    running += r[fam.name]
                 rows = ingest.family_readings(prepared, fam)
-                write_batch_readings(rows, self.path(fam.table), fam.table, batch_id, extra=position)
+                write_batch_readings(rows, self.path(fam.table), fam.table, batch_id, position, offsets)
             docs = None
             for fam in self.families:
                 part = ingest.family_documents(prepared, fam, batch_id)
                 docs = part if docs is None else docs.unionByName(part)
             write_batch(docs, self.path("documents"), batch_id)
             write_batch(ingest.rejected_records(prepared, position), self.path("rejected"), batch_id)
-            counts = prepared.agg(*[
-                F.count_if(F.col(ingest.ACCEPT_FLAG[f.name])).alias(f.name) for f in self.families
-            ])
-            stacked = counts.unpivot([], [f.name for f in self.families], "family", "n").where(F.col("n") > 0)
-            write_batch(stacked, self.path("batch_counts"), batch_id)
+            totals = [(n, sum(r[n] for r in per_part)) for n in names]
+            counts = batch.sparkSession.createDataFrame([t for t in totals if t[1] > 0], "family string, n bigint")
+            write_batch(counts, self.path("batch_counts"), batch_id)
         finally:
             prepared.unpersist()
 
