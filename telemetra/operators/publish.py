@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.families import Family, header_path
+from telemetra.families import NA_TOKENS, Family, header_path
 from telemetra.functions.timeparse import iso_text
 from telemetra.sources.exports import drop_blank_rows, select_family_columns
 
@@ -79,14 +79,16 @@ def _now_text(now) -> Column:
 def envelopes_from_export(df: DataFrame, family: Family, now=None, object_nulls: str | None = None) -> DataFrame:
     """One envelope per kept export row: drop blank rows, keep the whitelist, nest.
 
-    ``df`` holds the export's text columns with NA tokens already null.  A
-    missing time becomes ``now`` (ISO-8601 UTC; the current time when not
-    given).  Returns a single ``value`` column.
+    ``df`` holds the export's text columns; cells equal to a missing-value
+    token count as missing (as do nulls).  A missing time becomes ``now``
+    (ISO-8601 UTC; the current time when not given).  Returns a single
+    ``value`` column.
     """
     kept = select_family_columns(drop_blank_rows(df), family)
     cols: dict[str, Column] = {}
     for c in kept.columns:
-        cols[header_path(c)] = F.col(f"`{c}`")
+        cell = F.col(f"`{c}`")
+        cols[header_path(c)] = F.when(~cell.isin(*NA_TOKENS), cell)
     cols["time"] = F.coalesce(cols["time"], _now_text(now)) if "time" in cols else _now_text(now)
     policy = object_nulls or family.object_nulls
     return kept.select(nest_json(cols, policy).alias("value"))
