@@ -19,7 +19,7 @@ from telemetra.operators.publish import encode_rows, envelopes_from_export
 from telemetra.session import read_table, run_dir, table_path, use_utc
 from telemetra.sources import exports as src
 from telemetra.sources.writers import publish_messages
-from telemetra.streaming.ingest import FILES_PER_BATCH, ExportIngest, run_to_end
+from telemetra.streaming.ingest import FILES_PER_BATCH, ExportIngest, run_all_to_end
 from telemetra.streaming.sources import stream_table
 
 log = logging.getLogger(__name__)
@@ -186,20 +186,24 @@ def backfill_tables_from_exports(spark: SparkSession, data_dir: str, now=None,
                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Load the three exports into the family tables and documents, as publishing then ingesting would.
 
-    Each export is read as a file stream in bounded micro-batches; every row
-    becomes its publisher envelope and goes through its family's ingest rule
-    only.  Outputs go under one folder per family in a fresh folder of the
+    Each export is read as a file stream in bounded micro-batches, the three
+    streams side by side; every row becomes its publisher envelope and goes
+    through its family's ingest rule only.  Outputs go under one folder per family in a fresh folder of the
     shared work folder.  Returns the stored readings as (family, time,
     device_name, Address, Location, measures), read back from the tables,
     and logs per-file counts.
     """
     use_utc(spark)
     out_dir = run_dir(spark, "backfill")
+    folders = {fam.name: f"{out_dir}/{fam.name.lower()}" for fam in FAMILIES}
+    run_all_to_end([
+        (stream_table(spark, table_path(data_dir, fam.export), max_files_per_trigger=files_per_batch),
+         ExportIngest(folders[fam.name], fam, now), folders[fam.name])
+        for fam in FAMILIES
+    ])
     parts = []
     for fam in FAMILIES:
-        folder = f"{out_dir}/{fam.name.lower()}"
-        source = stream_table(spark, table_path(data_dir, fam.export), max_files_per_trigger=files_per_batch)
-        run_to_end(source, ExportIngest(folder, fam, now), folder)
+        folder = folders[fam.name]
         stored = spark.read.parquet(f"{folder}/{fam.table}")
         counts = spark.read.parquet(f"{folder}/batch_counts").agg(F.sum("n")).first()[0] or 0
         log.info("%s: %d readings stored", fam.export, counts)

@@ -100,10 +100,34 @@ class ExportIngest:
         self.ingest(envelopes_from_export(batch, self.family, self.now), batch_id)
 
 
+def _start_to_end(source: DataFrame, handler, out_dir: str) -> StreamingQuery:
+    return source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path(out_dir)) \
+        .trigger(availableNow=True).start()
+
+
 def run_to_end(source: DataFrame, handler, out_dir: str) -> None:
     """Process everything the source holds now in bounded micro-batches, then stop."""
-    source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path(out_dir)) \
-        .trigger(availableNow=True).start().awaitTermination()
+    _start_to_end(source, handler, out_dir).awaitTermination()
+
+
+def run_all_to_end(runs) -> None:
+    """``run_to_end`` for several ``(source, handler, out_dir)`` at once.
+
+    The queries run side by side, so the scheduler fills idle cores of one
+    with tasks of another.  If one fails, the others are stopped and the
+    error is raised; each resumes from its own checkpoint on a rerun.
+    """
+    queries = []
+    try:
+        for source, handler, out_dir in runs:
+            queries.append(_start_to_end(source, handler, out_dir))
+        for q in queries:
+            q.awaitTermination()
+    except BaseException:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+        raise
 
 
 def start_family_ingest(source: DataFrame, out_dir: str, families=FAMILIES, now=None,

@@ -44,6 +44,15 @@ def sf0001():
     return data_dir("0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The small tables with nulls, repeated rows and repeated keys, when present beside the scales."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
+
+
 def normalise(value):
     """Comparable form of a result cell: floats rounded, times as naive UTC."""
     if isinstance(value, float):
