@@ -41,10 +41,34 @@ def ensure_table(spark: SparkSession, path: str, table: str) -> None:
     spark.createDataFrame([], table_schema(table)).write.mode("ignore").parquet(path)
 
 
+def _id_marks(path: str) -> str:
+    # A name starting with "_" is skipped by Spark's file listing, so the
+    # marks never show up as table rows.
+    return f"{path.rstrip('/')}/_id_marks"
+
+
 def next_id(spark: SparkSession, path: str) -> int:
-    """1 + the largest id stored at ``path`` (1 for an empty or absent table)."""
-    top = spark.read.parquet(path).agg(F.max("id")).first()[0] if path_exists(spark, path) else None
-    return 1 if top is None else int(top) + 1
+    """1 + the largest id stored at ``path`` (1 for an empty or absent table).
+
+    Every append records the first id it used (``mark_ids_below``); all ids
+    below the highest mark are already stored.  Only rows at or above it are
+    searched for the maximum, and that filter reaches the Parquet scan, so
+    row groups of earlier loads are skipped by their statistics instead of
+    scanning the whole id column.  Rows appended by other writers are at or
+    above the mark too, so the answer stays exact.
+    """
+    if not path_exists(spark, path):
+        return 1
+    floor = 1
+    if path_exists(spark, _id_marks(path)):
+        floor = spark.read.schema("below bigint").json(_id_marks(path)).agg(F.max("below")).first()[0] or 1
+    top = spark.read.parquet(path).where(F.col("id") >= F.lit(floor)).agg(F.max("id")).first()[0]
+    return floor if top is None else max(floor, int(top) + 1)
+
+
+def mark_ids_below(spark: SparkSession, path: str, below: int) -> None:
+    """Record that every id below ``below`` is stored at ``path`` (one tiny file per append)."""
+    spark.createDataFrame([(int(below),)], "below bigint").coalesce(1).write.mode("append").json(_id_marks(path))
 
 
 def with_row_ids(df: DataFrame, base) -> DataFrame:
@@ -98,8 +122,10 @@ def append_readings(spark: SparkSession, df: DataFrame, path: str, table: str, e
     if fmt == "jdbc":
         df.select(*cols).write.format("jdbc").options(**(options or {})).mode("append").save()
         return
-    rows = with_row_ids(df.select(*cols, *extra), next_id(spark, path))
+    start = next_id(spark, path)
+    rows = with_row_ids(df.select(*cols, *extra), start)
     rows.select("id", *cols, "created_at", *extra).write.mode("append").parquet(path)
+    mark_ids_below(spark, path, start)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

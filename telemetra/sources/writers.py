@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.timeparse import iso_text
 from telemetra.operators.reshape import to_long
 from telemetra.session import path_exists
-from telemetra.sources.tables import next_id, with_row_ids
+from telemetra.sources.tables import mark_ids_below, next_id, with_row_ids
 
 LONG_SCHEMA = "id bigint, time timestamp, device_name string, variable string, valor string"
 
@@ -75,4 +75,6 @@ def export_long(spark: SparkSession, df: DataFrame, target: str, fmt: str = "par
         return
     if not path_exists(spark, target):
         spark.createDataFrame([], LONG_SCHEMA).write.mode("ignore").parquet(target)
-    with_row_ids(melted, next_id(spark, target)).drop("created_at").write.mode("append").parquet(target)
+    start = next_id(spark, target)
+    with_row_ids(melted, start).drop("created_at").write.mode("append").parquet(target)
+    mark_ids_below(spark, target, start)

@@ -16,7 +16,7 @@ from telemetra.operators.publish import envelopes_from_export
 from telemetra.session import run_dir
 from telemetra.sources import exports as src
 from telemetra.sources import writers
-from telemetra.sources.tables import append_readings, ensure_tables, stored_columns
+from telemetra.sources.tables import append_readings, ensure_tables, next_id, stored_columns
 
 NOW = dt.datetime(2024, 12, 1, 8, 30)
 NOW_TEXT = "2024-12-01T08:30:00.000000Z"
@@ -42,6 +42,34 @@ def test_append_twice_gives_unique_ids(spark, sf0001):
     assert tuple(ids) == (1, 2 * n, 2 * n)
 
 
+def test_next_id_stays_exact_across_marks(spark):
+    small = spark.createDataFrame([(f"2024-11-0{i} 00:00:00", f"ws-{i}") for i in range(1, 4)],
+                                  "time string, device_name string") \
+        .select(F.to_timestamp("time").alias("time"), "device_name")
+    rows = small.select(*[F.col(c) if c in small.columns else F.lit(None).cast("string").alias(c)
+                          for c in stored_columns("ws302_sonido")])
+    path = f"{run_dir(spark, 'marks')}/ws302_sonido"
+    assert next_id(spark, path) == 1
+    append_readings(spark, rows, path, "ws302_sonido")
+    append_readings(spark, rows.limit(0), path, "ws302_sonido")
+    assert next_id(spark, path) == 4
+    # Another writer appends ids 4..5 without leaving a mark.
+    stored = spark.read.parquet(path)
+    stored.where(F.col("id") <= 2).withColumn("id", F.col("id") + 3).write.mode("append").parquet(path)
+    assert next_id(spark, path) == 6
+    append_readings(spark, rows, path, "ws302_sonido")
+    ids = sorted(r["id"] for r in spark.read.parquet(path).select("id").collect())
+    assert ids == list(range(1, 9))
+
+
+def test_next_id_search_is_pushed_to_the_scan(spark, sf0001):
+    rows = spark.read.parquet(f"{sf0001}/ws302_sonido.parquet").select(*stored_columns("ws302_sonido"))
+    path = f"{run_dir(spark, 'marks-plan')}/ws302_sonido"
+    append_readings(spark, rows, path, "ws302_sonido")
+    plan = spark.read.parquet(path).where(F.col("id") >= F.lit(7))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id,7)" in plan
+
+
 def test_export_records_skips_empty_and_keeps_nulls(spark):
     target = f"{run_dir(spark, 'records')}/docs"
     empty = spark.createDataFrame([], "id bigint, time timestamp, Address string")
