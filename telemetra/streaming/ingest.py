@@ -15,6 +15,8 @@ per target table and ``documents``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,17 @@ POSITION = ("partition", "offset")
 FILES_PER_BATCH = 1024
 
 
+def batch_clock(now=None):
+    """The ingest clock for one micro-batch: ``now`` when given, else the driver's time, read once.
+
+    A literal rather than ``current_timestamp()``: each output of a batch is
+    its own Spark query, and a cached partition lost with its executor is
+    recomputed in a later one, so a clock read per query could stamp one
+    record differently in its table, its document and the quarantine.
+    """
+    return now if now is not None else _dt.datetime.now(_dt.timezone.utc)
+
+
 def checkpoint_path(out_dir: str) -> str:
     return f"{out_dir}/_checkpoint"
 
@@ -50,7 +63,7 @@ class FamilyIngest:
         return f"{self.out_dir}/{name}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prepared = ingest.prepare_records(spread_if_narrow(batch), self.now, families=self.families)
+        prepared = ingest.prepare_records(spread_if_narrow(batch), batch_clock(self.now), families=self.families)
         prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # One pass gives, per partition, the records and each family's
@@ -97,7 +110,7 @@ class ExportIngest:
         self.ingest = FamilyIngest(out_dir, (family,), now)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.ingest(envelopes_from_export(batch, self.family, self.now), batch_id)
+        self.ingest(envelopes_from_export(batch, self.family, batch_clock(self.now)), batch_id)
 
 
 def _start_to_end(source: DataFrame, handler, out_dir: str) -> StreamingQuery:

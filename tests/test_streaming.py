@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from telemetra.families import FAMILIES, WS302
+from telemetra.functions.timeparse import parse_iso_time
 from telemetra.operators import ingest
 from telemetra.session import run_dir
 from telemetra.sources.tables import stored_columns
@@ -89,3 +90,25 @@ def test_text_topic_round_trip(spark, sf0001):
     start_family_ingest(read_envelope_stream(spark, f"{base}/topic", fmt="text"), f"{base}/ingest",
                         (WS302,), NOW).awaitTermination()
     assert spark.read.parquet(f"{base}/ingest/{WS302.table}").count() > 0
+
+
+def test_default_time_is_one_clock_per_batch(spark):
+    # Made-up topic records: two sound readings without a time, one with.
+    records = [
+        '{"deviceInfo": {"deviceName": "ws-a", "tags": {"Address": "a"}}, "object": {"LAeq": "50"}}',
+        '{"deviceInfo": {"deviceName": "ws-b", "tags": {"Address": "b"}}, "object": {"LAeq": "61"}}',
+        '{"time": "2024-11-01T10:00:00Z", "deviceInfo": {"deviceName": "ws-c"}, "object": {"LAeq": "70"}}',
+    ]
+    base = run_dir(spark, "clock")
+    spark.createDataFrame([(r, 0, i) for i, r in enumerate(records)], "value string, partition int, offset long") \
+        .repartition(3).write.parquet(f"{base}/topic")
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    start_family_ingest(read_envelope_stream(spark, f"{base}/topic"), f"{base}/ingest", (WS302,)).awaitTermination()
+    after = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stored = {r["offset"]: r["time"] for r in spark.read.parquet(f"{base}/ingest/{WS302.table}").collect()}
+    docs = spark.read.parquet(f"{base}/ingest/documents").select(
+        "offset", parse_iso_time(F.get_json_object("doc", "$.time")).alias("time")).collect()
+    assert stored[2] == dt.datetime(2024, 11, 1, 10)
+    assert stored[0] == stored[1]
+    assert before - dt.timedelta(seconds=1) <= stored[0] <= after + dt.timedelta(seconds=1)
+    assert {r["offset"]: r["time"] for r in docs} == stored
