@@ -21,6 +21,16 @@ from telemetra.streaming.sources import read_envelope_stream as _envelope_stream
 from telemetra.streaming.sources import stream_table
 
 
+# Streaming jobs whose result, once every row has arrived, is the batch
+# figure of the same name over the whole table.
+BATCH_FIGURE = {
+    "stream_sound_kpis": "sound_kpis",
+    "stream_hourly_profile": "hourly_profile",
+    "stream_noise_band_share": "noise_band_share",
+    "stream_table_counts": "table_counts",
+}
+
+
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return _envelope_stream(spark, table_path(data_dir, "envelopes"))
