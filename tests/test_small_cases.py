@@ -153,6 +153,8 @@ def test_long_format_counts_every_cell(spark):
     assert cells[(1, "status")] is None and cells[(1, "time")] == "2024-11-04 10:00:00"
     no_name = reshape.to_long(df.drop("device_name")).collect()
     assert {r["device_name"] for r in no_name} == {"N/A"}
+    frac = spark.createDataFrame([(3, T0 + dt.timedelta(microseconds=500000))], "id bigint, time timestamp")
+    assert {r["variable"]: r["valor"] for r in reshape.to_long(frac).collect()}["time"] == "2024-11-04 10:00:00.500000"
 
 
 def test_table_counts_keep_empty_tables(spark):
