@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.session import read_table
+from telemetra.session import cut, read_table
 
 #: Labelled rows of each class that are learnt from, at about this number.
 SAMPLE_ROWS = 1500
@@ -171,18 +171,20 @@ class ToxicityModel:
         return sum(v * label for v, label in votes) / sum(v for v, _ in votes), [self.examples[i][0] for _, i in near]
 
 
-def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """A model from (``key``, ``text``, ``toxic``) rows.
+def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    About ``sample_rows`` rows of each class are learnt from, or all if there
-    are fewer, chosen by a hash of ``key``; that bounds what the driver gets.
+    About ``sample_rows`` labels of each class are learnt from, or all if there
+    are fewer, chosen by a hash of the id; that bounds what the driver gets.
+    They are chosen before the join, so texts of other documents stay where they are.
     """
-    labelled = labelled.where("toxic IS NOT NULL AND text IS NOT NULL")
-    sizes = {int(r["toxic"]): r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    part = F.when(F.col("toxic") == 1, min(1.0, sample_rows / max(1, sizes.get(1, 0)))).otherwise(min(1.0, sample_rows / max(1, sizes.get(0, 0))))
-    chosen = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < part * 1_000_000)
-    rows = sorted(((r["key"], r["text"], int(r["toxic"])) for r in chosen.select("key", "text", "toxic").toLocalIterator()), key=lambda r: (r[0] is None, r[0]))
-    return ToxicityModel(rows, sizes.get(1, 0) / max(1, sum(sizes.values())))
+    labels = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = [min(1.0, sample_rows / max(1, sizes.get(label, 0))) for label in (0, 1)]
+    part = F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
+    chosen = cut(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part * 1_000_000), "examples")
+    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id").orderBy("doc_id", "text", "toxic")
+    return ToxicityModel([tuple(r) for r in rows.toLocalIterator()], sizes.get(1, 0) / max(1, sum(sizes.values())))
 
 
 def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
@@ -201,7 +203,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; a quarter of them, by a checksum of their id, is held out from learning."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    known = docs.where(~held_out).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    model = learn(known.select(F.col("doc_id").alias("key"), "text", "toxic"))
+    model = learn(docs, labels.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity(spark, F.col("text"), model).alias("t"))
     return found.select("doc_id", "held_out", "t.score", (F.col("t.score") >= THRESHOLD).cast("int").alias("predicted"), "t.evidence")
