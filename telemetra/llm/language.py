@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,75 +36,81 @@ def grams(word: str, n: int) -> list[str]:
 
 
 class LanguageModel:
-    """Scores texts by language.  ``keep`` bounds the chunks whose scores are kept."""
+    """Scores texts by language.
+
+    ``table`` holds the log frequencies of all known words and n-grams, by row
+    and language.  The scores of at most ``keep`` words are kept, which bounds
+    memory and never changes a result.
+    """
 
     def __init__(self, counts: dict[str, Counter], keep: int = 300_000):
-        self.languages = sorted(counts)
-        self.keep = keep
-        self.words = self._table({k: counts[k] for k in self.languages})
-        self.grams = {}
-        for n in range(1, LONGEST_GRAM + 1):
-            by_language = {}
-            for language in self.languages:
-                found: Counter = Counter()
-                for word, times in counts[language].items():
-                    for gram in grams(word, n):
-                        found[gram] += times
-                by_language[language] = found
-            self.grams[n] = self._table(by_language)
-        self._forget()
-
-    def _table(self, counts: dict[str, Counter]) -> tuple[dict[str, int], np.ndarray]:
-        """Row of each entry, and log frequencies by row and language; absent entries count as half a time."""
-        total: Counter = Counter()
-        for found in counts.values():
-            total.update(found)
+        self.languages, self.keep = sorted(counts), keep
+        self.rows: list[dict[str, int]] = []  # row of each entry: whole words, then n-grams from the longest
+        tables, first = [], 0
+        for n in [None, *range(LONGEST_GRAM, 0, -1)]:
+            rows, scores = self._entries([self._parts(counts[k], n) for k in self.languages])
+            self.rows.append({entry: first + row for entry, row in rows.items()})
+            tables.append(scores)
+            first += len(rows)
+        self.table = np.concatenate([*tables, np.zeros((1, len(self.languages)))])  # last: nothing known
+        self.known: dict[str, int] = {}  # words whose scores are kept
+
+    @staticmethod
+    def _parts(words: Counter, n: int | None) -> Counter:
+        if n is None:
+            return words
+        found: Counter = Counter()
+        for word, times in words.items():
+            for gram in grams(word, n):
+                found[gram] += times
+        return found
+
+    @staticmethod
+    def _entries(counts: list[Counter]) -> tuple[dict[str, int], np.ndarray]:
+        """Row of each frequent entry, and log frequencies; entries absent from a language count as half a time."""
+        total = sum(counts, Counter())
         entries = [k for k, _ in total.most_common(MOST_ENTRIES)]
-        times = np.array([[counts[k][e] for e in entries] for k in self.languages]).reshape(len(self.languages), len(entries)).T
-        sizes = np.array([sum(counts[k].values()) + 0.5 * len(total) for k in self.languages])
+        times = np.array([[found[e] for e in entries] for found in counts]).reshape(len(counts), len(entries)).T
+        sizes = np.array([sum(found.values()) + 0.5 * len(total) for found in counts])
         return {e: i for i, e in enumerate(entries)}, np.log((times + 0.5) / np.maximum(sizes, 1))
 
-    def _forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.scores = np.zeros((self.keep + 1, len(self.languages) + 1), np.float32)  # last column: words in the chunk
-
-    def word(self, word: str) -> np.ndarray:
-        """Log score of one word in each language."""
-        rows, scores = self.words
-        if (row := rows.get(word)) is not None:
-            return scores[row]
-        for n in range(LONGEST_GRAM, 0, -1):
-            rows, scores = self.grams[n]
-            found = [row for row in map(rows.get, grams(word, n)) if row is not None]
-            if found:
-                return scores[found].mean(axis=0)
-        return np.zeros(len(self.languages))
+    def evidence(self, word: str) -> list[int]:
+        """Rows whose mean is the word's score: its own, or those of its longest known n-grams."""
+        words, *by_length = self.rows
+        if (row := words.get(word)) is not None:
+            return [row]
+        for n, rows in zip(range(LONGEST_GRAM, 0, -1), by_length):
+            if found := [row for row in map(rows.get, grams(word, n)) if row is not None]:
+                return found
+        return [-1]
+
+    def _keep_scores(self, words: list[str]) -> None:
+        evidence = list(map(self.evidence, words))
+        sizes = np.fromiter(map(len, evidence), np.int64, len(words))
+        sums = np.add.reduceat(self.table[list(chain.from_iterable(evidence))], np.cumsum(sizes) - sizes, axis=0)
+        if not self.known:
+            self.scores = np.empty((self.keep, len(self.languages)), np.float32)
+        first = len(self.known)
+        self.scores[first : first + len(words)] = sums / sizes[:, None]
+        self.known.update(zip(words, range(first, first + len(words))))
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability, or ``und`` and 0 for a text without letters."""
-        total = np.zeros(len(self.languages) + 1)
-        chunks = Counter((text or "").lower().split())
-        while chunks:
-            rows, times = [], []
-            for chunk, n in chunks.items():
-                row = self.rows.get(chunk)
-                if row is None:
-                    if len(self.rows) > self.keep:
-                        break
-                    row = self.rows[chunk] = len(self.rows)
-                    if words := LETTERS.findall(chunk):
-                        self.scores[row, :-1] = self.word(words[0]) if len(words) == 1 else sum(map(self.word, words))
-                        self.scores[row, -1] = len(words)
-                rows.append(row)
-                times.append(n)
-            total += np.array(times, np.float64) @ self.scores[rows] if rows else 0
-            if len(rows) == len(chunks):
-                break
-            chunks = dict(list(chunks.items())[len(rows) :])
-            self._forget()
-        if not total[-1] or not self.languages:
+        words = LETTERS.findall((text or "").lower())
+        if not words or not self.languages:
             return UNDETERMINED, 0.0
-        odds = np.exp(total[:-1] - total[:-1].max())
+        total = np.zeros(len(self.languages))
+        for start in range(0, len(words), self.keep):
+            part = words[start : start + self.keep]
+            rows = list(map(self.known.get, part))
+            if None in rows:
+                new = {word for word, row in zip(part, rows) if row is None}
+                if len(self.known) + len(new) > self.keep:
+                    self.known, new = {}, set(part)
+                self._keep_scores(list(new))
+                rows = list(map(self.known.get, part))
+            total += self.scores[rows].sum(axis=0, dtype=np.float64)
+        odds = np.exp(total - total.max())
         return self.languages[int(odds.argmax())], float(1 / odds.sum())
 
 
@@ -129,15 +136,12 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
 
 def identify(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang_pred`` and ``score`` (0 to 1) for a text column."""
-    sent = spark.sparkContext.broadcast((model.languages, model.words, model.grams, model.keep))
+    sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = LanguageModel.__new__(LanguageModel)
-        own.languages, own.words, own.grams, own.keep = sent.value
-        own._forget()
         for batch in batches:
-            yield pd.DataFrame([own(t) for t in batch], columns=["lang_pred", "score"])
+            yield pd.DataFrame([sent.value(t) for t in batch], columns=["lang_pred", "score"])
 
     return predicted(text)
 
