@@ -8,6 +8,8 @@ layout give null.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,3 +39,18 @@ def iso_text(c) -> Column:
     """Render a timestamp as ISO-8601 text in UTC, e.g. 2024-11-05T02:00:00.000000Z."""
     utc_wall = F.to_utc_timestamp(_col(c), F.current_timezone())
     return F.concat(F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z"))
+
+
+def moment(value) -> Column:
+    """A date, time or ISO text as a timestamp column; without a zone it is UTC.
+
+    Times go to Spark as epoch microseconds: a ``datetime`` literal without a
+    zone would be read in the zone of the Python process.
+    """
+    if isinstance(value, _dt.datetime):
+        aware = value if value.tzinfo else value.replace(tzinfo=_dt.timezone.utc)
+        since = aware - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+        return F.timestamp_micros(F.lit(since // _dt.timedelta(microseconds=1)))
+    if isinstance(value, Column):
+        return value.cast("timestamp")
+    return F.to_timestamp(F.lit(str(value)))

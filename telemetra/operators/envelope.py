@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.families import AIR_MEASURES, SOUND_MEASURES
-from telemetra.functions.timeparse import iso_text, parse_iso_time
+from telemetra.functions.timeparse import iso_text, moment, parse_iso_time
 
 TEXT_MAP = "map<string,string>"
+STRICT = {"allowSingleQuotes": "false"}
 
 # Fixed all-text envelope schema: unknown keys are dropped, absent ones are null.
 TYPED_SCHEMA = (
@@ -75,10 +76,10 @@ def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     gives a null map.  Each level is parsed once per record.
     """
     text = F.col(value_col).cast("string")
-    level1 = _emit(df, top=F.from_json(text, TEXT_MAP))
-    level2 = _emit(level1, info=F.from_json(F.col("top")["deviceInfo"], TEXT_MAP),
-                   obj=F.from_json(F.col("top")["object"], TEXT_MAP))
-    level3 = _emit(level2, tags=F.from_json(F.col("info")["tags"], TEXT_MAP))
+    level1 = _emit(df, top=F.from_json(text, TEXT_MAP, STRICT))
+    level2 = _emit(level1, info=F.from_json(F.col("top")["deviceInfo"], TEXT_MAP, STRICT),
+                   obj=F.from_json(F.col("top")["object"], TEXT_MAP, STRICT))
+    level3 = _emit(level2, tags=F.from_json(F.col("info")["tags"], TEXT_MAP, STRICT))
     return level3.withColumn("ok", F.col("top").isNotNull())
 
 
@@ -111,7 +112,7 @@ def event_time(df: DataFrame, now=None) -> DataFrame:
     not given), a JSON null stays null, and text that does not parse as
     ISO-8601 marks the record with ``time_bad``.
     """
-    now_col = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    now_col = F.current_timestamp() if now is None else moment(now)
     present = has_key("top", "time")
     raw = F.col("top")["time"]
     df = _emit(df, _parsed_time=parse_iso_time(raw))
@@ -146,7 +147,7 @@ def decode_typed(df: DataFrame, value_col: str = "value") -> DataFrame:
     messages.  Unknown keys (battery, flat dotted keys) are ignored.
     """
     text = F.col(value_col).cast("string")
-    parsed = _emit(df, _env=F.from_json(text, TYPED_SCHEMA), _top=F.from_json(text, TEXT_MAP)) \
+    parsed = _emit(df, _env=F.from_json(text, TYPED_SCHEMA, STRICT), _top=F.from_json(text, TEXT_MAP, STRICT)) \
         .where(F.col("_top").isNotNull()).drop("_top")
     env = F.col("_env")
     cols = {

@@ -147,8 +147,9 @@ def document_columns(family: Family) -> dict:
 def family_documents(prepared: DataFrame, family: Family, batch_id, keep=("partition", "offset")) -> DataFrame:
     """One sparse JSON document per stored reading of ``family``.
 
-    Always ``tipo``, ``time`` (the raw text, or now when absent) and
-    ``batch_id``; other fields only when they hold a value.  Null struct
+    Always ``tipo`` and ``batch_id``; ``time`` is the raw text, now when the
+    key is absent, and left out when it is JSON null.  Other fields appear only
+    when they hold a value.  Null struct
     fields are left out by ``to_json``.
     """
     keep = [c for c in keep if c in prepared.columns]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.families import NA_TOKENS, Family, header_path
-from telemetra.functions.timeparse import iso_text
+from telemetra.functions.timeparse import iso_text, moment
 from telemetra.sources.exports import drop_blank_rows, select_family_columns
 
 
@@ -72,7 +72,7 @@ def nest_json(columns: dict[str, Column], object_nulls: str = "omit") -> Column:
 
 
 def _now_text(now) -> Column:
-    now_col = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    now_col = F.current_timestamp() if now is None else moment(now)
     return iso_text(now_col)
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.numeric import numeric
+from telemetra.functions.timeparse import moment
 
 NEWEST_ROWS = 10_000
 
@@ -18,7 +17,7 @@ def newest_first(time_col: str = "time", id_col: str = "id"):
 
 
 def newest_cutoff(df: DataFrame, n: int, time_col: str = "time"):
-    """Start of the newest hour at which at least ``n`` timed rows are reached, or None.
+    """Start of the newest hour at which at least ``n`` timed rows are reached, in epoch microseconds, or None.
 
     One pass over the time column alone builds an hourly histogram (its size
     is bounded by the hours in the history, not by the data), and the running
@@ -27,7 +26,7 @@ def newest_cutoff(df: DataFrame, n: int, time_col: str = "time"):
     hours = df.where(F.col(time_col).isNotNull()).groupBy(F.date_trunc("hour", F.col(time_col)).alias("_h")) \
         .agg(F.count(F.lit(1)).alias("_c"))
     newer = Window.orderBy(F.desc("_h")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return hours.withColumn("_cum", F.sum("_c").over(newer)).where(F.col("_cum") >= n).agg(F.max("_h")).first()[0]
+    return hours.withColumn("_cum", F.sum("_c").over(newer)).where(F.col("_cum") >= n).agg(F.unix_micros(F.max("_h"))).first()[0]
 
 
 def latest_readings(df: DataFrame, n: int = NEWEST_ROWS) -> DataFrame:
@@ -41,20 +40,10 @@ def latest_readings(df: DataFrame, n: int = NEWEST_ROWS) -> DataFrame:
     """
     cutoff = newest_cutoff(df, n)
     if cutoff is not None:
-        df = df.where(F.col("time") >= F.lit(cutoff))
+        df = df.where(F.col("time") >= F.timestamp_micros(F.lit(cutoff)))
     return df.orderBy(*newest_first()).limit(n)
 
 
-def _bound(value, end: bool):
-    if value is None:
-        return None
-    if isinstance(value, _dt.datetime):
-        return F.lit(value).cast("timestamp")
-    if isinstance(value, _dt.date):
-        return F.to_timestamp(F.lit(value.isoformat()))
-    return F.to_timestamp(F.lit(str(value)))
-
-
 def filter_time_range(df: DataFrame, start=None, end=None, time_col: str = "time") -> DataFrame:
     """Rows with ``start <= time <= end``; null times drop out.
 
@@ -64,11 +53,10 @@ def filter_time_range(df: DataFrame, start=None, end=None, time_col: str = "time
     """
     t = F.col(time_col)
     cond = t.isNotNull()
-    lo, hi = _bound(start, False), _bound(end, True)
-    if lo is not None:
-        cond = cond & (t >= lo)
-    if hi is not None:
-        cond = cond & (t <= hi)
+    if start is not None:
+        cond = cond & (t >= moment(start))
+    if end is not None:
+        cond = cond & (t <= moment(end))
     return df.where(cond)
 
 

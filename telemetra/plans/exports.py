@@ -19,7 +19,7 @@ from telemetra.operators.publish import encode_rows, envelopes_from_export
 from telemetra.session import read_table, run_dir, table_path, use_utc
 from telemetra.sources import exports as src
 from telemetra.sources.writers import publish_messages
-from telemetra.streaming.ingest import FILES_PER_BATCH, ExportIngest, run_all_to_end
+from telemetra.streaming.ingest import FILES_PER_BATCH, ExportIngest, read_output, run_all_to_end
 from telemetra.streaming.sources import stream_table
 
 log = logging.getLogger(__name__)
@@ -204,8 +204,8 @@ def backfill_tables_from_exports(spark: SparkSession, data_dir: str, now=None,
     parts = []
     for fam in FAMILIES:
         folder = folders[fam.name]
-        stored = spark.read.parquet(f"{folder}/{fam.table}")
-        counts = spark.read.parquet(f"{folder}/batch_counts").agg(F.sum("n")).first()[0] or 0
+        stored = read_output(spark, folder, fam.table)
+        counts = read_output(spark, folder, "batch_counts").agg(F.sum("n")).first()[0] or 0
         log.info("%s: %d readings stored", fam.export, counts)
         pairs = []
         for f in _stored_text_fields(fam):

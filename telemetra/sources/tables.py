@@ -34,6 +34,13 @@ def read_readings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, with no rows if nothing was ever written there."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def ensure_table(spark: SparkSession, path: str, table: str) -> None:
     """Create an empty table at ``path`` unless one is already there."""
     if path_exists(spark, path):

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,7 +28,7 @@ from telemetra.operators import envelope as env
 from telemetra.operators import ingest
 from telemetra.operators.publish import envelopes_from_export
 from telemetra.session import spread_if_narrow
-from telemetra.sources.tables import write_batch, write_batch_readings
+from telemetra.sources.tables import read_or_empty, table_schema, write_batch, write_batch_readings
 
 POSITION = ("partition", "offset")
 # Files per micro-batch when a backlog of files is loaded: bounds what one
@@ -51,6 +51,20 @@ def checkpoint_path(out_dir: str) -> str:
     return f"{out_dir}/_checkpoint"
 
 
+#: Columns of the family ingest's outputs beside the tables.
+OUTPUT_SCHEMAS = {
+    "documents": "tipo string, doc string",
+    "rejected": "value string, reason string",
+    "batch_counts": "family string, n bigint",
+}
+
+
+def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One output of a family ingest; it has no rows if no batch had any for it."""
+    columns = OUTPUT_SCHEMAS.get(name) or table_schema(name)
+    return read_or_empty(spark, f"{out_dir}/{name}", f"{columns}, partition int, offset bigint, batch_id bigint")
+
+
 class FamilyIngest:
     """``foreachBatch`` function storing the readings the given families accept."""
 
@@ -168,6 +182,13 @@ CLASSIFIED_COLUMNS = {
 }
 
 
+def read_classified(spark: SparkSession, out_dir: str, target: str) -> DataFrame:
+    """One table of a classified ingest; it has no rows if no record went there."""
+    kinds = {"partition": "int", "offset": "bigint", "time": "timestamp"}
+    schema = ", ".join(f"`{c}` {kinds.get(c, 'string')}" for c in CLASSIFIED_COLUMNS[target])
+    return read_or_empty(spark, f"{out_dir}/{target}", f"{schema}, batch_id bigint")
+
+
 def classify_batch(batch: DataFrame) -> DataFrame:
     """Well-formed records with their target table and flat columns.
 

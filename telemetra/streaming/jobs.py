@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from telemetra.families import EM310, EM500, FAMILIES, WS302, Family
 from telemetra.operators import ingest
 from telemetra.session import run_dir, table_path, use_utc
-from telemetra.sources.tables import stored_columns
+from telemetra.sources.tables import read_or_empty, stored_columns
 from telemetra.streaming import aggregates as agg
-from telemetra.streaming.ingest import CLASSIFIED_COLUMNS, POSITION, start_classified_ingest, start_family_ingest
+from telemetra.streaming.ingest import (
+    CLASSIFIED_COLUMNS, FILES_PER_BATCH, POSITION, read_classified, read_output, start_classified_ingest, start_family_ingest,
+)
 from telemetra.streaming.sources import read_envelope_stream as _envelope_stream
 from telemetra.streaming.sources import stream_table
 
@@ -33,7 +35,7 @@ BATCH_FIGURE = {
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return _envelope_stream(spark, table_path(data_dir, "envelopes"))
+    return _envelope_stream(spark, table_path(data_dir, "envelopes"), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def read_envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def run_family_ingest(spark: SparkSession, data_dir: str, families=FAMILIES, now
 
 def family_table(spark: SparkSession, out_dir: str, family: Family) -> DataFrame:
     """What a family ingest stored: source position and stored columns."""
-    return spark.read.parquet(f"{out_dir}/{family.table}").select(*POSITION, *stored_columns(family.table))
+    return read_output(spark, out_dir, family.table).select(*POSITION, *stored_columns(family.table))
 
 
 def ingest_em310_stream(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -78,9 +80,7 @@ def ingest_ws302_stream(spark: SparkSession, data_dir: str, now=None) -> DataFra
 def stream_batch_counts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Readings stored per micro-batch and family by a three-family ingest."""
     out = run_family_ingest(spark, data_dir, FAMILIES, now)
-    counts = spark.read.parquet(f"{out}/batch_counts")
-    # The batch id comes back from the partition folder name; keep it a bigint.
-    return counts.select(F.col("batch_id").cast("long").alias("batch_id"), "family", "n")
+    return read_output(spark, out, "batch_counts").select("batch_id", "family", "n")
 
 
 # Output columns of the classified ingest.
@@ -96,7 +96,7 @@ def ingest_classified_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     start_classified_ingest(_topic(spark, data_dir), out).awaitTermination()
     stacked = None
     for target in CLASSIFIED_COLUMNS:
-        part = spark.read.parquet(f"{out}/{target}").withColumn("target", F.lit(target))
+        part = read_classified(spark, out, target).withColumn("target", F.lit(target))
         stacked = part if stacked is None else stacked.unionByName(part, allowMissingColumns=True)
     return stacked.select(*CLASSIFIED_OUTPUT)
 
@@ -106,7 +106,7 @@ def ingest_classified_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _complete(spark: SparkSession, name: str, aggregate: DataFrame) -> DataFrame:
     out = run_dir(spark, name)
     agg.start_complete(aggregate, f"{out}/result", f"{out}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/result")
+    return read_or_empty(spark, f"{out}/result", aggregate.schema)
 
 
 def _sound_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def stream_rejection_counts(spark: SparkSession, data_dir: str, now=None) -> Dat
     rejected.writeStream.format("parquet").option("path", f"{out}/rejected") \
         .option("checkpointLocation", f"{out}/_checkpoint_rejected").trigger(availableNow=True) \
         .start().awaitTermination()
-    quarantine = stream_table(spark, f"{out}/rejected")
+    quarantine = stream_table(spark, f"{out}/rejected", schema=rejected.schema)
     counts = agg.running_rejection_counts(quarantine)
     agg.start_complete(counts, f"{out}/counts", f"{out}/_checkpoint_counts").awaitTermination()
-    return spark.read.parquet(f"{out}/counts").select("reason", "records")
+    return read_or_empty(spark, f"{out}/counts", counts.schema).select("reason", "records")

@@ -6,6 +6,8 @@ import inspect
 
 import pytest
 
+from telemetra.operators import ingest
+from telemetra.session import read_table
 from telemetra.plans import analytics, exports, topic
 
 BATCH_JOBS = [
@@ -49,4 +51,4 @@ def test_moving_average_windows_per_block(spark, sf0001):
 
 
 def test_json_is_parsed_once_per_level(spark, sf0001):
-    assert _plan(topic.rejected_envelopes(spark, sf0001)).count("from_json") == 4
+    assert _plan(ingest.rejected_records(ingest.prepare_records(read_table(spark, sf0001, "envelopes")))).count("from_json") == 4
