@@ -15,6 +15,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.llm.quality import once
 from telemetra.session import read_table
 
 SHINGLE = 5
@@ -55,9 +56,15 @@ def _shingles(words: Column, of) -> Column:
 
 def _band_keys(hashes: Column) -> Column:
     """The bands' minima over every window; a text's single shingle is a window by itself."""
-    after = F.when(F.size(hashes) > 1, F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(1)))).otherwise(hashes)
-    least = lambda mask: F.zip_with(hashes, after, lambda a, b: F.least(a.bitwiseXOR(F.lit(mask)), F.coalesce(b, a).bitwiseXOR(F.lit(mask))))
-    return F.concat(*(least(mask) for mask in BANDS))
+
+    def minima(own: Column) -> Column:
+        after = F.when(F.size(own) > 1, F.slice(own, 2, F.greatest(F.size(own) - 1, F.lit(1)))).otherwise(own)
+        least = lambda mask, following: F.zip_with(
+            own, following, lambda a, b: F.least(a.bitwiseXOR(F.lit(mask)), F.coalesce(b, a).bitwiseXOR(F.lit(mask)))
+        )
+        return once(after, lambda following: F.concat(*(least(mask, following) for mask in BANDS)))
+
+    return once(hashes, minima)
 
 
 def _template_column(spark: SparkSession, templates: dict[str, str]) -> Column:
@@ -84,10 +91,10 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     """
     known = _template_column(docs.sparkSession, TEMPLATES if templates is None else templates)
     every_key = F.flatten(F.transform(known, lambda t: t["keys"]))
-    hashed = docs.select("doc_id", F.col("text").alias("text")).where("text IS NOT NULL").withColumn(
-        "keys", F.get(F.transform(F.array(_words(F.col("text"))), lambda w: _band_keys(_shingles(w, F.xxhash64))), F.lit(0))
-    )
-    hits = hashed.select("doc_id", "text", F.array_intersect("keys", every_key).alias("hits")).where(F.size("hits") > 0)
+    keys = once(_words(F.col("text")), lambda w: _band_keys(_shingles(w, F.xxhash64)))
+    # The filter stays above the generator, so the hits of a text are found once.
+    found = F.inline(F.array(F.struct(F.array_intersect(keys, every_key).alias("hits"))))
+    hits = docs.select("doc_id", "text").where("text IS NOT NULL").select("doc_id", "text", found).where(F.size("hits") > 0)
     retrieved = hits.select(
         "doc_id", _words(F.col("text")).alias("words"), F.filter(known, lambda t: F.arrays_overlap(t["keys"], F.col("hits"))).alias("templates")
     )

@@ -58,12 +58,12 @@ def _repeated_words(words: Column) -> Column:
                 lambda s: s["n"],
             )
 
-        return _with(_with(placed, starts), count)
+        return once(once(placed, starts), count)
 
-    return _with(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))
+    return once(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(0))
 
 
-def _with(value: Column, use) -> Column:
+def once(value: Column, use) -> Column:
     """``use(value)``, computing ``value`` once."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
@@ -78,7 +78,7 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).alias("word_chars"),
         (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))).alias("n_symbols"),
         (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))).alias("n_capitals"),
-        _with(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"))).alias("_lines"),
+        once(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"))).alias("_lines"),
     )
     n_lines, least_one = F.col("_lines.all"), lambda c: F.greatest(F.lit(1), c)
     return taken.select(
