@@ -126,13 +126,15 @@ def fences(measured: DataFrame) -> DataFrame:
 def judged(docs: DataFrame) -> DataFrame:
     """``doc_id``, the measures, ``base_failed`` and ``kept`` for every row of ``docs``.
 
+    ``text_hash`` tells rows with the same id apart.
+
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     windows.  Such documents never stay and don't shape the fences.  Others
     stay unless a share lies above the fence of their language and source.
     Null languages and sources are groups like others.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    measured = cut(measures(docs.select("doc_id", "text", "lang", "source")).withColumn("base_failed", failed), "measures")
+    measured = cut(measures(docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_hash"))).withColumn("base_failed", failed), "measures")
     limits = fences(measured.where(~F.col("base_failed"))).select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "fence")
     within = reduce(lambda a, b: a & b, (F.col(k) <= F.col(f"fence.{k}") for k in SHARES))
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
@@ -144,11 +146,14 @@ def judged(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep.
 
-    A ``doc_id`` stays if one of its rows is kept.  Rows without an id can't
-    be matched with their verdict and go.
+    Every row has its own verdict, also without a ``doc_id`` or where one id has
+    several texts.
     """
-    kept = judged(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    row, good = docs.alias("row"), judged(docs).where("kept").alias("good")
+    same = F.xxhash64("row.text") == F.col("good.text_hash")
+    for key in ("doc_id", "lang", "source"):
+        same = same & F.col(f"row.{key}").eqNullSafe(F.col(f"good.{key}"))
+    return row.join(good, same, "left_semi")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

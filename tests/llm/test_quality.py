@@ -47,3 +47,12 @@ def test_verdicts(spark, monkeypatch):
     stay = quality.good_documents(docs)
     assert stay.columns == docs.columns and {r.doc_id for r in stay.collect()} == kept
     assert quality.judged(docs.limit(0)).count() == 0
+
+
+def test_each_row_has_its_own_verdict(spark):
+    """Rows without an id, and rows that share one; an extra column has the name of a measure."""
+    good = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, good, "en", None, 1), (None, "short", "en", None, 2), (7, good, None, "a", 3), (7, "short", None, "a", 4), (7, good, None, "a", 5), (8, None, None, None, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words int")
+    stay = quality.good_documents(docs)
+    assert stay.columns == docs.columns and sorted(r.n_words for r in stay.collect()) == [1, 3, 5]
