@@ -23,6 +23,16 @@ from telemetra.functions.timeparse import iso_text, moment, parse_iso_time
 TEXT_MAP = "map<string,string>"
 STRICT = {"allowSingleQuotes": "false"}
 
+# The JSON parser rewrites numbers (1.10 becomes 1.1).  So they are parsed as strings that start with this private-use
+# character, which is taken off again afterwards.
+MARK = "\ue000"
+
+# A number and all text since the one before; strings are passed over whole, with any digits in them.
+NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?![0-9.eE+-])"
+)
+
 # Fixed all-text envelope schema: unknown keys are dropped, absent ones are null.
 TYPED_SCHEMA = (
     "time string, "
@@ -68,19 +78,34 @@ def _emit(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
 
 
+def _mark_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, NUMBER, f'$1"{MARK}$2"')
+
+
+def _literal(text: Column) -> Column:
+    """Parsed text with its marked numbers as they were written."""
+    return F.when(text.contains(MARK), F.regexp_replace(text, f'"?{MARK}([-+.0-9eE]++)"?', "$1")).otherwise(text)
+
+
+def _literals(level: Column) -> Column:
+    return F.transform_values(level, lambda _, text: _literal(text))
+
+
 def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``ok``, ``top``, ``info``, ``tags`` and ``obj`` (one map per level).
 
     ``ok`` is true when the value is a JSON object (text after a complete
     object is tolerated).  A level that is absent, null or not an object
-    gives a null map.  Each level is parsed once per record.
+    gives a null map.  Numbers keep the form they were written in.  Each level
+    is parsed once per record.
     """
-    text = F.col(value_col).cast("string")
-    level1 = _emit(df, top=F.from_json(text, TEXT_MAP, STRICT))
-    level2 = _emit(level1, info=F.from_json(F.col("top")["deviceInfo"], TEXT_MAP, STRICT),
-                   obj=F.from_json(F.col("top")["object"], TEXT_MAP, STRICT))
-    level3 = _emit(level2, tags=F.from_json(F.col("info")["tags"], TEXT_MAP, STRICT))
-    return level3.withColumn("ok", F.col("top").isNotNull())
+    text = _mark_numbers(F.col(value_col).cast("string"))
+    level1 = _emit(df, _top=F.from_json(text, TEXT_MAP, STRICT))
+    level2 = _emit(level1, _info=F.from_json(F.col("_top")["deviceInfo"], TEXT_MAP, STRICT),
+                   _obj=F.from_json(F.col("_top")["object"], TEXT_MAP, STRICT))
+    level3 = _emit(level2, top=_literals(F.col("_top")), info=_literals(F.col("_info")), obj=_literals(F.col("_obj")),
+                   tags=_literals(F.from_json(F.col("_info")["tags"], TEXT_MAP, STRICT)))
+    return level3.drop("_top", "_info", "_obj").withColumn("ok", F.col("top").isNotNull())
 
 
 def _any_key(keys) -> Column:
@@ -146,7 +171,7 @@ def decode_typed(df: DataFrame, value_col: str = "value") -> DataFrame:
     Adds the flat text columns of ``FLAT_COLUMNS`` plus the air statuses and
     messages.  Unknown keys (battery, flat dotted keys) are ignored.
     """
-    text = F.col(value_col).cast("string")
+    text = _mark_numbers(F.col(value_col).cast("string"))
     parsed = _emit(df, _env=F.from_json(text, TYPED_SCHEMA, STRICT), _top=F.from_json(text, TEXT_MAP, STRICT)) \
         .where(F.col("_top").isNotNull()).drop("_top")
     env = F.col("_env")
@@ -162,7 +187,7 @@ def decode_typed(df: DataFrame, value_col: str = "value") -> DataFrame:
     for m in AIR_MEASURES:
         cols[f"{m}_status"] = env["object"][f"{m}_status"]
         cols[f"{m}_message"] = env["object"][f"{m}_message"]
-    return parsed.withColumns(cols).drop("_env")
+    return parsed.withColumns({name: _literal(text) for name, text in cols.items()}).drop("_env")
 
 
 CLASS_TARGETS = ("em310_soterrados", "em500_co2", "ws302_sonido", "otros")

@@ -144,30 +144,35 @@ def document_columns(family: Family) -> dict:
     return fields
 
 
-def family_documents(prepared: DataFrame, family: Family, batch_id, keep=("partition", "offset")) -> DataFrame:
-    """One sparse JSON document per stored reading of ``family``.
-
-    Always ``tipo`` and ``batch_id``; ``time`` is the raw text, now when the
-    key is absent, and left out when it is JSON null.  Other fields appear only
-    when they hold a value.  Null struct
-    fields are left out by ``to_json``.
+def documents(prepared: DataFrame, families, batch_id, keep=("partition", "offset")) -> DataFrame:
+    """One sparse JSON document per stored reading of ``families``.
+
+    A record that two families store gives two documents; all are built in one
+    pass over the records.  Always ``tipo`` and ``batch_id``; ``time`` is the raw
+    text, now when the key is absent, and left out when it is JSON null.  Other
+    fields appear only when they hold a value.  Null struct fields are left out
+    by ``to_json``.
     """
-    keep = [c for c in keep if c in prepared.columns]
-    fields = [F.lit(family.name).alias("tipo"), F.col("time_text").alias("time"),
-              F.lit(batch_id).cast("long").alias("batch_id")]
-    fields += [e.alias(n) for n, e in document_columns(family).items()]
-    return prepared.where(F.col(ACCEPT_FLAG[family.name])).select(
-        *keep, F.lit(family.name).alias("tipo"), F.to_json(F.struct(*fields)).alias("doc")
+    made = []
+    for family in families:
+        fields = [F.lit(family.name).alias("tipo"), F.col("time_text").alias("time"),
+                  F.lit(batch_id).cast("long").alias("batch_id")]
+        fields += [e.alias(n) for n, e in document_columns(family).items()]
+        doc = F.struct(F.lit(family.name).alias("tipo"), F.to_json(F.struct(*fields)).alias("doc"))
+        made.append(F.when(F.col(ACCEPT_FLAG[family.name]), doc))
+    return prepared.where(_any([F.col(ACCEPT_FLAG[family.name]) for family in families])).select(
+        *[c for c in keep if c in prepared.columns], F.inline(F.filter(F.array(*made), lambda d: d.isNotNull()))
     )
 
 
+def family_documents(prepared: DataFrame, family: Family, batch_id, keep=("partition", "offset")) -> DataFrame:
+    """The documents of one family."""
+    return documents(prepared, (family,), batch_id, keep)
+
+
 def all_documents(prepared: DataFrame, batch_id, keep=("partition", "offset")) -> DataFrame:
-    """The documents of all three families; a record stored twice gives two."""
-    out = None
-    for fam in (EM310, EM500, WS302):
-        part = family_documents(prepared, fam, batch_id, keep)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """The documents of all three families."""
+    return documents(prepared, (EM310, EM500, WS302), batch_id, keep)
 
 
 __all__ = [

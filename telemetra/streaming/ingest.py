@@ -97,11 +97,7 @@ class FamilyIngest:
                     running += r[fam.name]
                 rows = ingest.family_readings(prepared, fam)
                 write_batch_readings(rows, self.path(fam.table), fam.table, batch_id, position, offsets)
-            docs = None
-            for fam in self.families:
-                part = ingest.family_documents(prepared, fam, batch_id)
-                docs = part if docs is None else docs.unionByName(part)
-            write_batch(docs, self.path("documents"), batch_id)
+            write_batch(ingest.documents(prepared, self.families, batch_id), self.path("documents"), batch_id)
             write_batch(ingest.rejected_records(prepared, position), self.path("rejected"), batch_id)
             totals = [(n, sum(r[n] for r in per_part)) for n in names]
             counts = batch.sparkSession.createDataFrame([t for t in totals if t[1] > 0], "family string, n bigint")
