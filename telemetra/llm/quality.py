@@ -3,8 +3,9 @@
 How many symbols, repeated lines or capitals are normal differs by language and
 source.  Each share is summed up in a mergeable quantile sketch per language
 and source; the sketches merge into one per language and one overall.  A
-document is compared with the fence of its own group, or of the next larger one
-where its group is small.
+document is compared with the fence of its own group.  A few documents say
+little about what is normal, so the smaller a group is, the more its fence leans
+towards that of the next larger one.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ SHARES = {"symbol_share": 0.05, "dup_line_share": 0.35, "capital_share": 0.25}
 #: A fence lies this many times the distance from the median to the upper quartile above the median.
 SPREADS = 6.0
 
-#: Documents a group needs for a fence of its own.
-LEAST_GROUP = 500
+#: The next larger group's weight in a fence halves with every so many documents.
+HALVING = 20
 
 #: A word is a run of characters other than blanks and the five ASCII control characters for white space.
 SPACE = r"[\\x20\\x09-\\x0D]+"
@@ -113,12 +114,16 @@ def fences(measured: DataFrame) -> DataFrame:
         n = F.expr(f"kll_sketch_get_n_double({next(iter(SHARES))})")
         return merged.select(*keys, n.alias("n"), F.struct(*(fence(k, slack).alias(k) for k, slack in SHARES.items())).alias("fence"))
 
+    def leaning(n: Column, own: str, wide: str) -> Column:
+        weight = F.pow(F.lit(0.5), n / HALVING)
+        return F.struct(*(((1 - weight) * F.col(f"{own}.{k}") + weight * F.col(f"{wide}.{k}")).alias(k) for k in SHARES))
+
     own, by_language, overall = level(["lang", "source"]), level(["lang"]), level([])
-    wide = by_language.select(F.col("lang").alias("_lang"), F.when(F.col("n") >= LEAST_GROUP, F.col("fence")).alias("_wide"))
+    wide = by_language.crossJoin(overall.select(F.col("fence").alias("_all"))).select(  # one row
+        F.col("lang").alias("_lang"), leaning(F.col("n"), "fence", "_all").alias("_wide")
+    )
     return cut(
-        own.join(wide, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .crossJoin(overall.select(F.col("fence").alias("_all")))  # one row
-        .select("lang", "source", F.coalesce(F.when(F.col("n") >= LEAST_GROUP, F.col("fence")), "_wide", "_all").alias("fence")),
+        own.join(wide, F.col("lang").eqNullSafe(F.col("_lang"))).select("lang", "source", leaning(F.col("n"), "fence", "_wide").alias("fence")),
         "fences",
     )
 

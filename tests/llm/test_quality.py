@@ -33,8 +33,7 @@ def test_measures(spark):
         assert found[i] == plain(text), repr(text)
 
 
-def test_verdicts(spark, monkeypatch):
-    monkeypatch.setattr(quality, "LEAST_GROUP", 20)
+def test_verdicts(spark):
     rng = random.Random(7)
     text = lambda mark: " ".join(f"w{rng.randrange(10**6)}{mark}" for _ in range(40))
     rows = [(i, text(""), "en", "prose") for i in range(60)]
@@ -49,6 +48,17 @@ def test_verdicts(spark, monkeypatch):
     assert quality.judged(docs.limit(0)).count() == 0
 
 
+def test_small_sources_have_their_own_normal(spark):
+    """Symbols are usual in two small sources of a language that has few elsewhere."""
+    words = lambda i, marked, mark="&": " ".join(f"w{i:05}{k:02}" + mark * (k < marked) for k in range(40))
+    rows = [(i, words(i, 0), "en", "prose") for i in range(3000)]
+    rows += [(4000 + i, words(i, 28), "en", "notes") for i in range(499)]  # 8 % symbols
+    rows += [(5000 + i, words(i, 40, "||"), "en", "tables") for i in range(100)]  # 20 % symbols
+    rows += [(6000, words(0, 28), "en", "prose"), (6001, words(0, 40, "&" * 8), "en", "notes"), (6002, words(0, 40), "en", "single")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.judged(docs).where("not kept").collect()} == {6000, 6001, 6002}
+
+
 def test_each_row_has_its_own_verdict(spark):
     """Rows without an id, and rows that share one; an extra column has the name of a measure."""
     good = " ".join(f"w{i}" for i in range(40))
