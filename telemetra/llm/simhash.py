@@ -104,6 +104,16 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     return pairs.unionByName(groups.where(F.size("ids") > 1).select("a", F.explode("ids").alias("b")).where("a <> b"))
 
 
+def _grouped(prints: DataFrame) -> DataFrame:
+    """``prints`` (``id``, ``bits`` and others) with ``component_id``, the smallest ``id`` of each group."""
+    distinct = cut(prints.groupBy("bits").agg(F.min("id").alias("id")), "distinct")
+    roots = components(close_pairs(distinct))
+    named = distinct.join(roots, distinct["id"] == roots["node"], "left").select(
+        "bits", F.coalesce("root", "id").alias("component_id")
+    )
+    return prints.join(named, "bits").select(*prints.columns, "component_id")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3) -> DataFrame:
     """(``doc_id``, ``bits``, ``component_id``) for every row of ``docs``.
 
@@ -112,23 +122,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     fingerprint 0 and are linked like any others.  Equal fingerprints are
     compared once, so any number of copies costs one comparison.
     """
-    prints = cut(docs.select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text_column), shingle).alias("bits")), "fingerprints")
-    distinct = cut(prints.groupBy("bits").agg(F.min("doc_id").alias("id")), "distinct")
-    roots = components(close_pairs(distinct))
-    named = distinct.join(roots, distinct["id"] == roots["node"], "left").select(
-        "bits", F.coalesce("root", "id").alias("component_id")
-    )
-    return prints.join(named, "bits").select("doc_id", "bits", "component_id")
+    prints = cut(docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle).alias("bits")), "fingerprints")
+    return _grouped(prints).withColumnRenamed("id", "doc_id")
 
 
 def first_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each group the smallest ``doc_id`` stays.
+    """The rows of ``docs`` without near-duplicates: of each group the row with the smallest ``doc_id`` stays.
 
-    Rows that repeat a ``doc_id`` are one document.  Rows without one can't be
-    told apart by it and stay.
+    Rows are compared by their texts alone, also without a ``doc_id`` or where
+    one id has several texts.  A row without an id stays only if its whole group
+    has none.
     """
-    kept = near_duplicates(docs.where("doc_id IS NOT NULL")).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    # The number is written with its row: computed again, it could be another.
+    rows = cut(docs.select("*", F.monotonically_increasing_id().alias("_row"), fingerprint(F.col("text")).alias("_bits")), "fingerprints")
+    grouped = _grouped(rows.select(F.col("_row").alias("id"), F.col("_bits").alias("bits"), "doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "id"))
+    kept = grouped.groupBy("component_id").agg(first.alias("first")).select(F.col("first.id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,12 @@ def test_documents(spark):
     kept = simhash.first_of_each_group(docs.union(docs)).collect()
     assert sorted(r.doc_id for r in kept) == sorted(set(root.values()))
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_with_shared_or_missing_ids(spark):
+    texts = ["a note on rivers and their banks in spring", "how to repair an old wooden chair at home", "seven songs for a long winter evening", "the price of bread in small mountain towns"]
+    rows = [(5, texts[0], 1), (5, texts[1], 2), (4, texts[1], 3), (None, texts[2], 4), (None, texts[2], 5), (None, texts[0], 6), (5, texts[3], 7), (9, texts[3], 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n int")
+    kept = simhash.first_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.n for r in kept.collect()) in ([1, 3, 4, 7], [1, 3, 5, 7])
