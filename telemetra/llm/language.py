@@ -22,9 +22,6 @@ from telemetra.session import read_table
 #: Documents a language that are learnt from, at about this number.
 SAMPLE_DOCS = 300
 
-#: Entries kept in each table of a model: the most frequent words, and the most frequent n-grams of a length.
-MOST_ENTRIES = 50_000
-
 LONGEST_GRAM = 4
 LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
@@ -67,11 +64,10 @@ class LanguageModel:
 
     @staticmethod
     def _entries(counts: list[Counter]) -> tuple[dict[str, int], np.ndarray]:
-        """Row of each frequent entry, and log frequencies; entries absent from a language count as half a time."""
-        total = sum(counts, Counter())
-        entries = [k for k, _ in total.most_common(MOST_ENTRIES)]
+        """Row of each entry, and log frequencies; entries absent from a language count as half a time."""
+        entries = list(dict.fromkeys(chain.from_iterable(counts)))
         times = np.array([[found[e] for e in entries] for found in counts]).reshape(len(counts), len(entries)).T
-        sizes = np.array([sum(found.values()) + 0.5 * len(total) for found in counts])
+        sizes = np.array([sum(found.values()) + 0.5 * len(entries) for found in counts])
         return {e: i for i, e in enumerate(entries)}, np.log((times + 0.5) / np.maximum(sizes, 1))
 
     def evidence(self, word: str) -> list[int]:

@@ -48,6 +48,17 @@ def test_backoff_and_kept_scores():
     assert language.LanguageModel({})("text") == ("und", 0.0)
 
 
+def test_every_learnt_word_counts():
+    """Two languages share their n-grams but no word; one has far more words."""
+    from collections import Counter
+    from itertools import product
+
+    words = ["".join(w) for w in product("abcdefghij", repeat=5)]
+    few = random.Random(5).sample(words, 20_000)
+    model = language.LanguageModel({"a": Counter(set(words) - set(few)), "z": Counter(few)})
+    assert {model(w)[0] for w in few[:500]} == {"z"}
+
+
 def test_filter(spark):
     rows = [(i, t, lang, "s") for i, t, lang, _ in corpus(60)]
     docs = spark.createDataFrame(rows + [(90, None, "en", "s"), (91, "the of and to in", None, None)], "doc_id long, text string, lang string, lang_pred string")
