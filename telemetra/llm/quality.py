@@ -69,29 +69,31 @@ def once(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with the counts and shares that the rules judge; null texts have no words."""
+def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """``docs`` with a struct ``_measures`` of the counts and shares that the rules judge; null texts have no words."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     taken = docs.select(
-        *[c for c in docs.columns if c != text_column],
+        *docs.columns,
         F.expr(f"filter(split(coalesce(`{text_column}`, ''), '{SPACE}'), w -> w <> '')").alias("_words"),
-        F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).alias("word_chars"),
-        (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))).alias("n_symbols"),
-        (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))).alias("n_capitals"),
+        F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).alias("_chars"),
+        (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]", ""))).alias("_symbols"),
+        (F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))).alias("_capitals"),
         once(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"))).alias("_lines"),
     )
     n_lines, least_one = F.col("_lines.all"), lambda c: F.greatest(F.lit(1), c)
     return taken.select(
-        *[c for c in docs.columns if c != text_column],
-        F.size("_words").cast("long").alias("n_words"),
-        F.col("word_chars").cast("long").alias("word_chars"),
-        F.col("n_symbols").cast("long").alias("n_symbols"),
-        (n_lines - F.col("_lines.distinct")).cast("long").alias("n_dup_lines"),
-        F.coalesce(_repeated_words(F.col("_words")), F.lit(0)).cast("long").alias("n_repeat_words"),
-        (F.col("n_symbols") / least_one(F.col("word_chars"))).alias("symbol_share"),
-        ((n_lines - F.col("_lines.distinct")) / least_one(n_lines)).alias("dup_line_share"),
-        (F.col("n_capitals") / least_one(F.col("word_chars"))).alias("capital_share"),
+        *docs.columns,
+        F.struct(
+            F.size("_words").cast("long").alias("n_words"),
+            F.col("_chars").cast("long").alias("word_chars"),
+            F.col("_symbols").cast("long").alias("n_symbols"),
+            (n_lines - F.col("_lines.distinct")).cast("long").alias("n_dup_lines"),
+            F.coalesce(_repeated_words(F.col("_words")), F.lit(0)).cast("long").alias("n_repeat_words"),
+            (F.col("_symbols") / least_one(F.col("_chars"))).alias("symbol_share"),
+            ((n_lines - F.col("_lines.distinct")) / least_one(n_lines)).alias("dup_line_share"),
+            (F.col("_capitals") / least_one(F.col("_chars"))).alias("capital_share"),
+        ).alias("_measures"),
     )
 
 
@@ -128,23 +130,27 @@ def fences(measured: DataFrame) -> DataFrame:
     )
 
 
-def judged(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the measures, ``base_failed`` and ``kept`` for every row of ``docs``.
+def judged(docs: DataFrame, columns: tuple[str, ...] = ("doc_id", "lang", "source")) -> DataFrame:
+    """``columns`` of every row of ``docs``, with ``_measures``, ``_base_failed`` and ``_kept``.
 
-    ``text_hash`` tells rows with the same id apart.
-
-    ``base_failed``: under 20 words, or over 30 % of the words in repeated
+    ``_base_failed``: under 20 words, or over 30 % of the words in repeated
     windows.  Such documents never stay and don't shape the fences.  Others
     stay unless a share lies above the fence of their language and source.
-    Null languages and sources are groups like others.
+    Null languages and sources are groups like others.  Texts of any length
+    are measured whole, and an empty table gives no rows.
+
+    Each row is written once, together with its measures, and then meets the
+    small table of fences, so texts stay in the task that read them.
     """
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    measured = cut(measures(docs.select("doc_id", "text", "lang", "source", F.xxhash64("text").alias("text_hash"))).withColumn("base_failed", failed), "measures")
-    limits = fences(measured.where(~F.col("base_failed"))).select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "fence")
-    within = reduce(lambda a, b: a & b, (F.col(k) <= F.col(f"fence.{k}") for k in SHARES))
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return measured.join(limits, same, "left").select(
-        *measured.columns, (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept")
+    m = lambda name: F.col(f"_measures.{name}")
+    failed = (m("n_words") < 20) | (100 * m("n_repeat_words") > 30 * m("n_words"))
+    rows = cut(measured(docs).select(*columns, F.col("lang").alias("_lang"), F.col("source").alias("_source"), "_measures", failed.alias("_base_failed")), "measures")
+    passed = rows.where(~F.col("_base_failed")).select(F.col("_lang").alias("lang"), F.col("_source").alias("source"), *(m(k).alias(k) for k in SHARES))
+    limits = fences(passed).select(F.col("lang").alias("_of_lang"), F.col("source").alias("_of_source"), F.col("fence").alias("_fence"))
+    within = reduce(lambda a, b: a & b, (m(k) <= F.col(f"_fence.{k}") for k in SHARES))
+    same = F.col("_lang").eqNullSafe(F.col("_of_lang")) & F.col("_source").eqNullSafe(F.col("_of_source"))
+    return rows.join(limits, same, "left").select(
+        *columns, "_measures", "_base_failed", (~F.col("_base_failed") & F.coalesce(within, F.lit(False))).alias("_kept")
     )
 
 
@@ -154,15 +160,13 @@ def good_documents(docs: DataFrame) -> DataFrame:
     Every row has its own verdict, also without a ``doc_id`` or where one id has
     several texts.
     """
-    row, good = docs.alias("row"), judged(docs).where("kept").alias("good")
-    same = F.xxhash64("row.text") == F.col("good.text_hash")
-    for key in ("doc_id", "lang", "source"):
-        same = same & F.col(f"row.{key}").eqNullSafe(F.col(f"good.{key}"))
-    return row.join(good, same, "left_semi")
+    return judged(docs, tuple(docs.columns)).where("_kept").select(docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", *SHARES
+        "doc_id", *(f"_measures.{c}" for c in counts), F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept"),
+        *(f"_measures.{c}" for c in SHARES),
     )

@@ -137,8 +137,10 @@ def first_of_each_group(docs: DataFrame) -> DataFrame:
     rows = cut(docs.select("*", F.monotonically_increasing_id().alias("_row"), fingerprint(F.col("text")).alias("_bits")), "fingerprints")
     grouped = _grouped(rows.select(F.col("_row").alias("id"), F.col("_bits").alias("bits"), "doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "id"))
-    kept = grouped.groupBy("component_id").agg(first.alias("first")).select(F.col("first.id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    stays = grouped.groupBy("component_id").agg(first["id"].alias("stays"), F.count("*").alias("n")).where("n > 1")
+    # The others are few and without texts.  While their written list is small, Spark sends it to the texts; beyond that it joins by row.
+    others = cut(grouped.join(stays, "component_id").where("id <> stays").select(F.col("id").alias("_row")), "others")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

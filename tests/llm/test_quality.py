@@ -28,7 +28,7 @@ def test_measures(spark):
     part = " ".join(str(i) for i in range(12))
     texts.append(f"{part} x {part} y z {part[3:]} " + " ".join(map(str, range(100, 3000))))
     docs = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, n_words int")
-    found = {r[0]: tuple(r[1:]) for r in quality.measures(docs.select("doc_id", "text")).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()}
+    found = {r[0]: tuple(r[1:]) for r in quality.measured(docs).select("doc_id", *(f"_measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))).collect()}
     for i, text in enumerate(texts):
         assert found[i] == plain(text), repr(text)
 
@@ -40,7 +40,7 @@ def test_verdicts(spark):
     rows += [(100 + i, text("&|"), "en", "code") for i in range(60)]  # symbols are usual in this source
     rows += [(200, text("&|"), "en", "prose"), (201, text("&|"), "en", "small"), (202, text(""), None, None), (203, "short", "en", "prose"), (204, None, None, "code")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    kept = {r.doc_id for r in quality.judged(docs).where("kept").collect()}
+    kept = {r.doc_id for r in quality.judged(docs).where("_kept").collect()}
     assert kept >= {*range(60), *range(100, 160), 202}
     assert not kept & {200, 203, 204}
     stay = quality.good_documents(docs)
@@ -56,7 +56,7 @@ def test_small_sources_have_their_own_normal(spark):
     rows += [(5000 + i, words(i, 40, "||"), "en", "tables") for i in range(100)]  # 20 % symbols
     rows += [(6000, words(0, 28), "en", "prose"), (6001, words(0, 40, "&" * 8), "en", "notes"), (6002, words(0, 40), "en", "single")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
-    assert {r.doc_id for r in quality.judged(docs).where("not kept").collect()} == {6000, 6001, 6002}
+    assert {r.doc_id for r in quality.judged(docs).where("not _kept").collect()} == {6000, 6001, 6002}
 
 
 def test_each_row_has_its_own_verdict(spark):
@@ -66,3 +66,10 @@ def test_each_row_has_its_own_verdict(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words int")
     stay = quality.good_documents(docs)
     assert stay.columns == docs.columns and sorted(r.n_words for r in stay.collect()) == [1, 3, 5]
+
+
+def test_no_text_is_shuffled(spark):
+    """Texts stay in the task that read them: the only shuffles carry sketches and fences."""
+    docs = spark.createDataFrame([(i, "w " * 30, "en", "a") for i in range(9)], "doc_id long, text string, lang string, source string")
+    plan = quality.good_documents(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
