@@ -139,7 +139,8 @@ def identify(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
         for batch in batches:
             yield pd.DataFrame([sent.value(t) for t in batch], columns=["lang_pred", "score"])
 
-    return predicted(text)
+    # So marked, Spark doesn't run it a second time for a filter on its result.
+    return predicted.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
