@@ -24,8 +24,11 @@ TEXT_MAP = "map<string,string>"
 STRICT = {"allowSingleQuotes": "false"}
 
 # The JSON parser rewrites numbers (1.10 becomes 1.1).  So they are parsed as strings that start with this private-use
-# character, which is taken off again afterwards.
+# character, which is taken off again afterwards.  Where the text itself holds that character, written out or as an
+# escape, it is doubled before and halved after.
 MARK = "\ue000"
+ESCAPED_MARK = r"(?<!\\)((?:\\\\)*)\\u[eE]000"
+MARKED = f'"?{MARK}([-+.0-9eE]++)"?|{MARK}({MARK})'
 
 # A number and all text since the one before; strings are passed over whole, with any digits in them.
 NUMBER = (
@@ -79,16 +82,20 @@ def _emit(df: DataFrame, **cols: Column) -> DataFrame:
 
 
 def _mark_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, NUMBER, f'$1"{MARK}$2"')
+    own = text.contains(MARK) | F.lower(text).contains(r"\ue000")
+    doubled = F.replace(F.regexp_replace(text, ESCAPED_MARK, f"$1{MARK}"), F.lit(MARK), F.lit(MARK * 2))
+    return F.regexp_replace(F.when(own, doubled).otherwise(text), NUMBER, f'$1"{MARK}$2"')
 
 
 def _literal(text: Column) -> Column:
     """Parsed text with its marked numbers as they were written."""
-    return F.when(text.contains(MARK), F.regexp_replace(text, f'"?{MARK}([-+.0-9eE]++)"?', "$1")).otherwise(text)
+    return F.when(text.contains(MARK), F.regexp_replace(text, MARKED, "$1$2")).otherwise(text)
 
 
 def _literals(level: Column) -> Column:
-    return F.transform_values(level, lambda _, text: _literal(text))
+    keys = F.map_keys(level)
+    named = F.when(F.exists(keys, lambda k: k.contains(MARK)), F.transform_keys(level, lambda k, _: _literal(k))).otherwise(level)
+    return F.transform_values(named, lambda _, text: _literal(text))
 
 
 def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:

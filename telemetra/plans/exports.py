@@ -147,7 +147,8 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: rows read, kept, sent and whitelist columns missing, plus an ALL row.
 
     One pass: the three exports are reduced to a kept flag per row, stacked,
-    and rolled up by file, so the total row costs no extra scan.
+    and rolled up by file, so the total row costs no extra scan.  Each export
+    adds one entry that counts for nothing, so one without rows is listed too.
     """
     use_utc(spark)
     flags = None
@@ -158,8 +159,9 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         present = F.coalesce(*[F.when(~F.col(f"`{c}`").isin(*src.NA_TOKENS), F.lit(1)) for c in export.columns])
         part = export.select(F.lit(fam.export).alias("file"), present.isNotNull().alias("kept"))
         flags = part if flags is None else flags.unionByName(part)
-    rolled = flags.rollup("file").agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_if("kept").alias("rows_kept"),
+    listed = spark.createDataFrame([(name, None) for name in missing], "file string, kept boolean")
+    rolled = flags.unionByName(listed).rollup("file").agg(
+        F.count("kept").alias("rows_read"), F.count_if("kept").alias("rows_kept"),
     )
     family = F.lit(None).cast("string")
     lacking = F.array().cast("array<string>")

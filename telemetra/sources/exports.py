@@ -76,32 +76,27 @@ def discover_exports(spark: SparkSession, root: str, names: dict[str, str] | Non
     """Find export files by exact (case-sensitive) name anywhere under ``root``.
 
     ``names`` maps file name to family; by default the three families' file
-    names.  Returns one row per matching file: file_name, family, rows.
-    Each family's files are read with a glob filter on the exact name, so
-    decoys are never opened.
+    names.  Returns one row per matching file: file_name, family, rows (0 for
+    a file that holds only its header).  A glob filter on the exact name keeps
+    other files from being opened.
     """
     names = names or {f.file_name: f.name for f in FAMILIES}
     out = None
     for file_name, family in names.items():
         escaped = "".join(f"[{ch}]" if ch in "[]*?{}\\" else ch for ch in file_name)
-        try:
-            df = (
-                spark.read.option("header", True).option("recursiveFileLookup", True)
-                .option("pathGlobFilter", escaped).csv(root)
-            )
-        except Exception as exc:  # no file of that name: Spark cannot infer a schema
-            if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "Unable to infer schema" not in str(exc):
-                raise
-            continue
-        counted = (
-            df.select(F.col("_metadata.file_path").alias("path"))
-            .groupBy("path").count()
-            .select(F.lit(file_name).alias("file_name"), F.lit(family).alias("family"),
-                    F.col("count").alias("rows"), "path")
+
+        def files(reader):
+            found = reader.option("recursiveFileLookup", True).option("pathGlobFilter", escaped).load(root)
+            return found.select(F.col("_metadata.file_path").alias("path"))
+
+        # Only the listing is needed of the first, only the number of rows of the second.
+        listed = files(spark.read.format("binaryFile"))
+        rows = files(spark.read.format("csv").schema("cell string").option("header", True)).groupBy("path").count()
+        counted = listed.join(rows, "path", "left").select(
+            F.lit(file_name).alias("file_name"), F.lit(family).alias("family"),
+            F.coalesce("count", F.lit(0)).cast("long").alias("rows"), "path",
         )
         out = counted if out is None else out.unionByName(counted)
-    if out is None:
-        return spark.createDataFrame([], "file_name string, family string, rows bigint, path string")
     return out
 
 

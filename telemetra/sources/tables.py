@@ -105,14 +105,18 @@ def with_row_ids(df: DataFrame, base) -> DataFrame:
 def ensure_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create the four reading tables under ``root`` where absent, then list them.
 
-    Returns one row per table: its name, path and column names.
+    A table that exists keeps its rows.  Returns one row per table: its name,
+    column names and number of rows.
     """
-    rows = []
+    listed = None
     for table in ALL_TABLES:
         path = f"{root.rstrip('/')}/{table}"
         ensure_table(spark, path, table)
-        rows.append((table, path, spark.read.parquet(path).columns))
-    return spark.createDataFrame(rows, "table string, path string, columns array<string>")
+        stored = spark.read.parquet(path)
+        row = stored.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(table).alias("tabla"), F.array(*map(F.lit, stored.columns)).alias("columns"), "rows")
+        listed = row if listed is None else listed.unionByName(row)
+    return listed
 
 
 def append_readings(spark: SparkSession, df: DataFrame, path: str, table: str, extra=(),

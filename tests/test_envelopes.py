@@ -118,3 +118,23 @@ def test_decode_keeps_key_presence(records):
     assert row["ok"] and "co2" in row["obj"] and row["obj"]["co2"] is None
     broken = env.decode_envelopes(records).where(F.col("offset") == 18).first()
     assert not broken["ok"] and broken["obj"] is None
+
+
+def test_text_may_hold_the_number_mark(spark):
+    """The private-use character that marks numbers is ordinary text to a sensor; these texts are made up."""
+    mark = env.MARK
+    texts = [f"A{mark}5", mark, f"{mark}-1", f'"{mark}{mark}7"', f"\\{mark}2", "\\ue0003", f"{mark}\\"]
+    made = []
+    for text in texts:
+        body = {"time": text, "n": 1.10, mark: 2, "deviceInfo": {"deviceName": text, "tags": {"Address": text}},
+                "object": {"distance": text, "status": -7, "inner": {"k": text, "m": 3}}}
+        made += [json.dumps(body), json.dumps(body, ensure_ascii=False)]
+    df = spark.createDataFrame([(i, bytearray(v.encode())) for i, v in enumerate(made)], "offset int, value binary")
+    for r in env.decode_envelopes(df).collect():
+        text = texts[r["offset"] // 2]
+        assert (r["top"]["time"], r["top"]["n"], r["top"][mark]) == (text, "1.1", "2")
+        assert (r["info"]["deviceName"], r["tags"]["Address"], r["obj"]["distance"]) == (text, text, text)
+        assert r["obj"]["status"] == "-7" and json.loads(r["obj"]["inner"]) == {"k": text, "m": 3}
+    for r in env.decode_typed(df).collect():
+        text = texts[r["offset"] // 2]
+        assert (r["time"], r["device_name"], r["distance"], r["status"]) == (text, text, text, "-7")

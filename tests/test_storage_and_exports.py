@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.families import EM310, EM500, WS302
 from telemetra.operators.publish import envelopes_from_export
+from telemetra.plans.exports import ingest_audit
 from telemetra.session import run_dir
 from telemetra.sources import exports as src
 from telemetra.sources import writers
@@ -22,12 +23,18 @@ NOW = dt.datetime(2024, 12, 1, 8, 30)
 NOW_TEXT = "2024-12-01T08:30:00.000000Z"
 
 
-def test_ensure_tables_is_idempotent(spark):
+def test_ensure_tables_creates_only_what_lacks(spark, sf0001):
     root = run_dir(spark, "tables")
-    first = {r["table"]: r["columns"] for r in ensure_tables(spark, root).collect()}
-    again = {r["table"]: r["columns"] for r in ensure_tables(spark, root).collect()}
-    assert first == again and set(first) == {"em310_soterrados", "em500_co2", "ws302_sonido", "otros"}
-    assert first["otros"][-2:] == ["data_json", "created_at"]
+    given = spark.read.parquet(f"{sf0001}/em310_soterrados.parquet")
+    given.write.parquet(f"{root}/em310_soterrados")
+    first = sorted(map(tuple, ensure_tables(spark, root).collect()))
+    assert first == sorted(map(tuple, ensure_tables(spark, root).collect()))
+    rows = {r[0]: r[2] for r in first}
+    assert rows == {"em310_soterrados": given.count(), "em500_co2": 0, "ws302_sonido": 0, "otros": 0}
+    for table, columns, _ in first:
+        stored = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        assert columns == stored.columns
+        assert spark.read.parquet(f"{root}/{table}").dtypes == stored.dtypes
 
 
 def test_append_twice_gives_unique_ids(spark, sf0001):
@@ -130,11 +137,24 @@ def test_csv_export_reading_and_discovery(spark):
     for name in (EM310.file_name, EM310.file_name.lower(), EM310.file_name + ".bak"):
         with open(os.path.join(local, name), "w", encoding="utf-8") as f:
             f.write(header + body)
-    found = src.discover_exports(spark, root).collect()
-    assert [(r["file_name"], r["family"], r["rows"]) for r in found] == [(EM310.file_name, "EM310", 3)]
+    with open(os.path.join(local, WS302.file_name), "w", encoding="utf-8") as f:
+        f.write("time,deviceInfo.tenantName\n")  # an export without readings
+    found = sorted((r["file_name"], r["family"], r["rows"]) for r in src.discover_exports(spark, root).collect())
+    assert found == [(EM310.file_name, "EM310", 3), (WS302.file_name, "WS302", 0)]
     df = src.read_export(spark, os.path.join(folder, EM310.file_name))
     rows = df.collect()
     assert rows[0]["deviceInfo.tags.Address"] == " NaN" and rows[0]["object.distance"] is None
     assert rows[2]["deviceInfo.tags.Address"] == "Plaza, Norte" and rows[2]["object.status"] is None
     assert src.drop_blank_rows(df).count() == 2
     assert src.missing_columns(df, EM310) == ["deviceInfo.tags.Location"]
+
+
+def test_audit_lists_exports_without_rows(spark, sf0001):
+    root = run_dir(spark, "empty-exports")
+    for family in (EM310, EM500, WS302):
+        export = spark.read.parquet(f"{sf0001}/{family.export}.parquet")
+        (export if family is EM500 else export.limit(0)).write.parquet(f"{root}/{family.export}.parquet")
+    found = {r["file"]: (r["family"], r["rows_read"]) for r in ingest_audit(spark, root).collect()}
+    n = spark.read.parquet(f"{root}/em500_export.parquet").count()
+    assert found == {"em310_export": ("EM310", 0), "em500_export": ("EM500", n), "ws302_export": ("WS302", 0),
+                     "ALL": (None, n)}
