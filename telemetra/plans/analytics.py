@@ -1,7 +1,7 @@
 """Figures over the stored family tables.
 
 Each job reads one or more stored tables from ``data_dir`` and returns a
-lazy DataFrame; nothing is collected.  Table and measure are parameters with
+lazy DataFrame; no readings are collected.  Table and measure are parameters with
 the defaults the dashboards use.  The ``recent_*`` jobs first take the
 newest rows (a distributed top-k) exactly as the operator view does; all
 others run over the whole table.

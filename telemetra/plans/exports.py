@@ -185,18 +185,18 @@ def _stored_text_fields(family: Family) -> tuple:
 
 
 def backfill_tables_from_exports(spark: SparkSession, data_dir: str, now=None,
-                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+                                 files_per_batch: int = FILES_PER_BATCH, out_dir: str | None = None) -> DataFrame:
     """Load the three exports into the family tables and documents, as publishing then ingesting would.
 
     Each export is read as a file stream in bounded micro-batches, the three
     streams side by side; every row becomes its publisher envelope and goes
-    through its family's ingest rule only.  Outputs go under one folder per family in a fresh folder of the
-    shared work folder.  Returns the stored readings as (family, time,
-    device_name, Address, Location, measures), read back from the tables,
-    and logs per-file counts.
+    through its family's ingest rule only.  Outputs go under one folder per family in ``out_dir``, by default a
+    fresh folder of the shared work folder; a call with the folder of an earlier one goes on where that stopped.
+    Returns the stored readings as (family, time, device_name, Address, Location, measures), read back from the
+    tables, and logs per-file counts.
     """
     use_utc(spark)
-    out_dir = run_dir(spark, "backfill")
+    out_dir = out_dir or run_dir(spark, "backfill")
     folders = {fam.name: f"{out_dir}/{fam.name.lower()}" for fam in FAMILIES}
     run_all_to_end([
         (stream_table(spark, table_path(data_dir, fam.export), max_files_per_trigger=files_per_batch),

@@ -81,5 +81,5 @@ def find_lost_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
         lost.append(repeats.not_stored(expected, stored, family).select(F.lit(family.table).alias("tabla"), *position, "time").distinct())
     found = cut(reduce(DataFrame.unionByName, lost), "lost")
     messages.join(found, position, "left_semi").dropDuplicates(position) \
-        .write.parquet(table_path(out_dir or run_dir(spark, "resend"), "lost_messages"))
+        .select(messages.columns).write.parquet(table_path(out_dir or run_dir(spark, "resend"), "lost_messages"))
     return found

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +75,27 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     return df
 
 
+_blocks: list[list[str]] = []  # folders written by ``cut``, for each open block of ``temporary_tables``
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the intermediate tables that jobs wrote inside it.
+
+    Jobs return DataFrames that may still read such tables, so write results
+    inside the block too.
+    """
+    made: list[str] = []
+    _blocks.append(made)
+    try:
+        yield
+    finally:
+        _blocks.remove(made)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under a fresh folder of the shared work folder and read it back.
 
@@ -80,6 +103,9 @@ def cut(df: DataFrame, name: str) -> DataFrame:
     read the written table instead of recomputing (and re-sorting) it, and a
     lost executor costs a re-read rather than a recomputation.
     """
-    path = f"{run_dir(df.sparkSession, name)}/data"
+    folder = run_dir(df.sparkSession, name)
+    for made in _blocks[-1:]:
+        made.append(folder)
+    path = f"{folder}/data"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

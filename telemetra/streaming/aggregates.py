@@ -3,21 +3,23 @@
 Each figure is a streaming aggregation in complete mode: Spark keeps the
 per-group partial aggregates in its state store (checkpointed), so a
 restart continues from the stored state instead of re-reading history.
-After each micro-batch the complete, small result replaces the previous
-one at the output path.
+Each micro-batch stores the complete, small result beside the previous ones,
+and readers take the newest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from telemetra.families import WS302
 from telemetra.functions.bands import noise_band
 from telemetra.functions.calendar import hour_of_day
 from telemetra.functions.numeric import numeric
 from telemetra.operators import ingest
+from telemetra.sources.tables import read_or_empty, write_batch
 
 
 def running_sound_kpis(sound: DataFrame, measure: str = "LAeq") -> DataFrame:
@@ -73,12 +75,22 @@ def accepted_sound(records: DataFrame, now=None) -> DataFrame:
 
 
 def start_complete(agg: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the complete result of ``agg`` at ``out_path``, replaced after each batch."""
+    """Keep the complete result of ``agg`` at ``out_path``, for ``read_complete``.
 
-    def replace(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(out_path)
+    A result is stored as the partition of its batch, so there is always a whole
+    one to read, also while the next is written or after a crash.
+    """
 
-    writer = agg.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
+    def store(result: DataFrame, batch_id: int) -> None:
+        write_batch(result, out_path, batch_id)
+
+    writer = agg.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def read_complete(spark: SparkSession, out_path: str, schema: StructType) -> DataFrame:
+    """The newest result that ``start_complete`` stored; no rows if there is none."""
+    stored = read_or_empty(spark, out_path, StructType([*schema.fields, StructField("batch_id", LongType())]))
+    return stored.where(F.col("batch_id") == stored.agg(F.max("batch_id")).scalar()).drop("batch_id")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from telemetra.families import EM310, EM500, FAMILIES, WS302, Family
 from telemetra.operators import ingest
-from telemetra.session import run_dir, table_path, use_utc
-from telemetra.sources.tables import read_or_empty, stored_columns
+from telemetra.session import cut, run_dir, table_path, use_utc
+from telemetra.sources.tables import stored_columns
 from telemetra.streaming import aggregates as agg
+from telemetra.streaming import history
 from telemetra.streaming.ingest import (
     CLASSIFIED_COLUMNS, FILES_PER_BATCH, POSITION, read_classified, read_output, start_classified_ingest, start_family_ingest,
 )
@@ -101,12 +102,25 @@ def ingest_classified_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select(*CLASSIFIED_OUTPUT)
 
 
+def hourly_history_from_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One hourly history of every measure and sensor, each message counted once; written as a table.
+
+    A call with the ``out_dir`` of an earlier one reads only what is new on the
+    topic and adds it.
+    """
+    use_utc(spark)
+    out = out_dir or run_dir(spark, "hourly-history")
+    topic = _topic(history.state_session(spark), data_dir)
+    history.start_hourly_history(topic, out).awaitTermination()
+    return cut(history.read_hourly_history(spark, out), "hourly-history")
+
+
 # --- running figures --------------------------------------------------------
 
 def _complete(spark: SparkSession, name: str, aggregate: DataFrame) -> DataFrame:
     out = run_dir(spark, name)
     agg.start_complete(aggregate, f"{out}/result", f"{out}/_checkpoint").awaitTermination()
-    return read_or_empty(spark, f"{out}/result", aggregate.schema)
+    return agg.read_complete(spark, f"{out}/result", aggregate.schema)
 
 
 def _sound_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,4 +187,4 @@ def stream_rejection_counts(spark: SparkSession, data_dir: str, now=None) -> Dat
     quarantine = stream_table(spark, f"{out}/rejected", schema=rejected.schema)
     counts = agg.running_rejection_counts(quarantine)
     agg.start_complete(counts, f"{out}/counts", f"{out}/_checkpoint_counts").awaitTermination()
-    return read_or_empty(spark, f"{out}/counts", counts.schema).select("reason", "records")
+    return agg.read_complete(spark, f"{out}/counts", counts.schema).select("reason", "records")
