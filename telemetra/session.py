@@ -75,7 +75,7 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     return df
 
 
-_blocks: list[list[str]] = []  # folders written by ``cut``, for each open block of ``temporary_tables``
+_blocks: list[list[tuple[str, str | None]]] = []  # folders and table names written by ``cut``, for each open block of ``temporary_tables``
 
 
 @contextmanager
@@ -85,27 +85,40 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     Jobs return DataFrames that may still read such tables, so write results
     inside the block too.
     """
-    made: list[str] = []
+    made: list[tuple[str, str | None]] = []
     _blocks.append(made)
     try:
         yield
     finally:
         _blocks.remove(made)
-        for folder in made:
+        for folder, table in made:
+            if table:
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
             path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def cut(df: DataFrame, name: str) -> DataFrame:
+def cut(df: DataFrame, name: str, partition_by: str | None = None, bucket_by: str | None = None) -> DataFrame:
     """Write ``df`` under a fresh folder of the shared work folder and read it back.
 
     Ends the lineage there: later steps that use the result more than once
     read the written table instead of recomputing (and re-sorting) it, and a
     lost executor costs a re-read rather than a recomputation.
+
+    ``partition_by`` lays rows out in one folder per value, so that a filter on
+    that column reads only its rows.  ``bucket_by`` deals rows by that column
+    into as many sorted buckets as shuffles have partitions; two tables so
+    written are joined and grouped by it without a shuffle.
     """
-    folder = run_dir(df.sparkSession, name)
+    spark, folder = df.sparkSession, run_dir(df.sparkSession, name)
+    table = f"{name}_{uuid.uuid4().hex}" if bucket_by else None
     for made in _blocks[-1:]:
-        made.append(folder)
+        made.append((folder, table))
     path = f"{folder}/data"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if bucket_by:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+        rows.format("parquet").option("path", path).saveAsTable(table)
+        return spark.table(table)
+    (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
+    return spark.read.schema(df.schema).parquet(path) if partition_by else spark.read.parquet(path)
