@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 import re
+from array import array
 from collections.abc import Iterator
 from functools import reduce
 from itertools import accumulate
@@ -41,8 +42,8 @@ RANGE = 1 << 16
 FRAGMENTS = 16
 
 #: Words whose alignment a task remembers, and words of a block of documents; both bound memory only.
-KEEP_WORDS = 300_000
-BLOCK_WORDS = 2_000_000
+KEEP_WORDS = 200_000
+BLOCK_WORDS = 1_000_000
 
 #: A word with the blank or line end before it.  Both tokenizers always start a token at a single blank or line
 #: end between visible characters; where white space is irregular, a part reaches up to the next such place.
@@ -73,16 +74,25 @@ def close(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> t
 
     A link is 64 bits wide: the first tokenizer's id, then the other's.
     """
-    i = j = left = right = 0
-    links, groups = [], []
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        gap = a_ends[i] - b_ends[j]
-        i, j = i + (gap <= 0), j + (gap >= 0)
-        if not gap:
-            groups.append(f"{','.join(map(str, a[left:i]))}|{','.join(map(str, b[right:j]))}")
-            left, right = i, j
-    return ";".join(groups), np.array(links, np.int64).tobytes(), len(groups)
+    links, groups = array("q"), []
+    steps_a, steps_b = zip(a, a_ends), zip(b, b_ends)
+    i, a_end = next(steps_a, (0, 0))
+    j, b_end = next(steps_b, (0, 0))
+    left, right = str(i), str(j)
+    while a_end:
+        links.append(i << 32 | j)
+        if a_end < b_end:
+            i, a_end = next(steps_a)
+            left += f",{i}"
+        elif b_end < a_end:
+            j, b_end = next(steps_b)
+            right += f",{j}"
+        else:
+            groups.append(f"{left}|{right}")
+            i, a_end = next(steps_a, (0, 0))
+            j, b_end = next(steps_b, (0, 0))
+            left, right = str(i), str(j)
+    return ";".join(groups), links.tobytes(), len(groups)
 
 
 def _closed(tokens: Tokens) -> tuple[str, bytes, tuple[int, int, int]]:
@@ -145,18 +155,20 @@ class Aligner:
             spelled = [self.bytes[i] for i in b]
             yield a, list(accumulate(map(self.sizes.__getitem__, a))), b, list(accumulate(map(len, spelled))), b"".join(spelled) == word.encode()
 
-    def whole_words(self, words: list[str]) -> Iterator[Fragment]:
+    def whole_words(self, words: list[str]) -> Iterator[tuple[str, bytes, tuple[int, int, int], bool]]:
+        """Groups, links, counts and readability of each word."""
         for a, a_ends, b, b_ends, readable in self.tokens(words):
             groups, links, n = close(a, a_ends, b, b_ends) if readable else ("", b"", 0)
-            yield Fragment(closed=True, groups=groups, links=links, counts=(len(a), len(b), n), readable=readable)
+            yield groups, links, (len(a), len(b), n), readable
 
     def of_range(self, text: str, first: int, begin: int, end: int) -> Fragment:
         """Of the tokens that end after byte ``begin`` and up to ``end``; ``text`` holds their whole words, from byte ``first`` on."""
         found, at = [START if first == begin else Fragment()], first
         words = WORDS.findall(text)
-        for word, own in zip(words, self.whole_words(words)):
+        for word, (groups, links, counts, readable) in zip(words, self.whole_words(words)):
             after = at + len(word.encode())
-            if own.readable and (at < begin or after > end):
+            own = Fragment(closed=True, groups=groups, links=links, counts=counts, readable=readable)
+            if readable and (at < begin or after > end):
                 a, a_ends, b, b_ends, _ = next(self.tokens([word]))
                 own = fragment(*([(i, at + e) for i, e in zip(ids, ends) if begin < at + e <= end] for ids, ends in ((a, a_ends), (b, b_ends))))
             found.append(own)
@@ -188,21 +200,26 @@ class Block:
 
     def __init__(self, aligner: Aligner):
         self.aligner, self.rows, self.n_words = aligner, [], 0
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = {}  # places of words in the lists below
         self.groups: list[str] = []
         self.links: list[bytes] = []
-        self.counts: list[tuple[int, int, int]] = []
+        self.counts = array("q")  # three by word
         self.unreadable: set[int] = set()
 
-    def _learn(self, own: Fragment) -> int:
-        if not own.readable:
+    def forget(self, but: set[int]) -> None:
+        """Forget all words but those at the given places."""
+        stay = {word: i for word, i in self.known.items() if i in but and i not in self.unreadable}
+        self.known = {word: k for k, word in enumerate(stay)}
+        self.groups, self.links = ([own[i] for i in stay.values()] for own in (self.groups, self.links))
+        self.counts = array("q", np.array(self.counts).reshape(-1, 3)[list(stay.values())].tobytes())
+        self.unreadable = set()
+
+    def _learn(self, groups: str, links: bytes, counts: tuple[int, int, int], readable: bool) -> int:
+        if not readable:
             self.unreadable.add(len(self.groups))
-        self.groups.append(own.groups)
-        self.links.append(own.links)
-        self.counts.append(own.counts)
+        self.groups.append(groups)
+        self.links.append(links)
+        self.counts.extend(counts)
         return len(self.groups) - 1
 
     def add_text(self, doc_id: object, text: str | None) -> None:
@@ -211,12 +228,12 @@ class Block:
         if None in found:
             new = list({word: None for word, place in zip(words, found) if place is None})
             for word, own in zip(new, self.aligner.whole_words(new)):
-                self.known[word] = self._learn(own)
+                self.known[word] = self._learn(*own)
             found = list(map(self.known.get, words))
         self._add(doc_id, found)
 
     def add_fragment(self, doc_id: object, whole: Fragment) -> None:
-        self._add(doc_id, [self._learn(whole)])
+        self._add(doc_id, [self._learn(whole.groups, whole.links, whole.counts, whole.readable)])
 
     def _add(self, doc_id: object, places: list[int]) -> None:
         if self.unreadable and not self.unreadable.isdisjoint(places):
@@ -229,13 +246,14 @@ class Block:
         """One row with all documents added since the last.  It names each distinct link once, with how often it occurs."""
         sizes = np.array([len(places) for _, places, _ in self.rows], np.int64)
         words = np.concatenate([places for _, places, _ in self.rows] or [np.zeros(0, np.uint32)]).astype(np.int64)
-        used, words = np.unique(words, return_inverse=True)
-        times = np.bincount(words, minlength=len(used))
+        uses = np.bincount(words, minlength=len(self.groups))
+        used = np.flatnonzero(uses)
+        words, times = (np.cumsum(uses > 0) - 1)[words], uses[used]
         n_links = np.array([len(self.links[i]) // 8 for i in used], np.int64)
         codes = np.frombuffer(b"".join(self.links[i] for i in used), np.int64)
         pairs, links = np.unique(codes, return_inverse=True)
         totals = np.bincount(links, np.repeat(times, n_links), len(pairs)).astype(np.int64)
-        counts = np.array([self.counts[i] for i in used], np.int64).reshape(-1, 3)
+        counts = np.array(self.counts).reshape(-1, 3)[used]
         by_document = _sums(counts[words], sizes)
         raw = lambda x: x.astype(np.uint32).tobytes()
         columns = {
@@ -248,8 +266,8 @@ class Block:
             "sizes": pa.array([raw(sizes)]), "words": pa.array([raw(words)]), "n_links": pa.array([raw(n_links)]), "links": pa.array([raw(links)]),
         }
         self.rows, self.n_words = [], 0
-        if len(self.groups) > KEEP_WORDS:
-            self.forget()
+        if len(self.groups) > KEEP_WORDS // 2:
+            self.forget({int(i) for i in used[times > 1]})
         return pa.RecordBatch.from_pydict(columns)
 
 
@@ -367,9 +385,9 @@ def _long_documents(docs: DataFrame, sent, range_bytes: int) -> DataFrame:
     last = parts.agg(F.max("number")).first()[0] or 0
     while True:
         found = found.groupBy("document", F.floor(F.col("number") / FRAGMENTS)).applyInPandas(composed, schema)
-        if last < FRAGMENTS:
-            return found.select("doc_id", "fragment")
         found, last = cut(found, "fragments"), last // FRAGMENTS
+        if not last:
+            return found.select("doc_id", "fragment")
 
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
