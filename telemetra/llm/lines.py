@@ -97,8 +97,9 @@ def without_shared_lines(
 
     Only hashes and places are joined and sorted, counted per task first, so a
     line that a third of all documents share costs no task more than others.
-    Which lines a document loses then meets its text: Spark sends that list to
-    the texts while it is small and joins by id beyond that.
+    Which lines a document loses then meets its text by id.  That moves each text
+    once, at every size: the list grows with the table, so it isn't sent to all
+    tasks even where it would still fit.
     """
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(batches)).cast("int")
     found = docs.select("doc_id", spread.alias("batch"), F.explode(_places(F.col("text"), least_chars)).alias("p"))
@@ -123,7 +124,7 @@ def without_shared_lines(
             F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         ),
     )
-    return docs.join(dropped, docs["doc_id"] == dropped["_doc_id"], "left").select(*(docs[c] for c in docs.columns), kept.alias("_lines"))
+    return docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["_doc_id"], "left").select(*(docs[c] for c in docs.columns), kept.alias("_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
