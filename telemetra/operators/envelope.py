@@ -110,9 +110,10 @@ def decode_envelopes(df: DataFrame, value_col: str = "value") -> DataFrame:
     level1 = _emit(df, _top=F.from_json(text, TEXT_MAP, STRICT))
     level2 = _emit(level1, _info=F.from_json(F.col("_top")["deviceInfo"], TEXT_MAP, STRICT),
                    _obj=F.from_json(F.col("_top")["object"], TEXT_MAP, STRICT))
-    level3 = _emit(level2, top=_literals(F.col("_top")), info=_literals(F.col("_info")), obj=_literals(F.col("_obj")),
-                   tags=_literals(F.from_json(F.col("_info")["tags"], TEXT_MAP, STRICT)))
-    return level3.drop("_top", "_info", "_obj").withColumn("ok", F.col("top").isNotNull())
+    level3 = _emit(level2, _tags=F.from_json(F.col("_info")["tags"], TEXT_MAP, STRICT))
+    levels = ("top", "info", "obj", "tags")
+    restored = _emit(level3, **{level: _literals(F.col(f"_{level}")) for level in levels})
+    return restored.drop(*(f"_{level}" for level in levels)).withColumn("ok", F.col("top").isNotNull())
 
 
 def _any_key(keys) -> Column:
