@@ -68,19 +68,16 @@ def quantiles(ranked: DataFrame, keys: list[str], probs, kind: int, names) -> Da
     picks = []
     for i, p in enumerate(probs):
         h = _position(F.col("_n"), p, kind)
-        picks.append(F.struct(F.lit(i).alias("i"), h.alias("h")))
-    needed = ranked.select(*keys, "v", "_lo", "_hi", F.explode(F.array(*picks)).alias("_q"))
-    h = F.col("_q.h")
-    low, high = F.floor(h), F.ceil(h)
-    holds_low = (F.col("_lo") <= low) & (low <= F.col("_hi"))
-    holds_high = (F.col("_lo") <= high) & (high <= F.col("_hi"))
+        holds = lambda rank: (F.col("_lo") <= rank) & (rank <= F.col("_hi"))
+        picks.append(F.struct(F.lit(i).alias("_i"), h.alias("_h"), holds(F.floor(h)).alias("_low"), holds(F.ceil(h)).alias("_high")))
+    # Only the few values that hold a needed rank leave the scan of the sorted table.
     per_prob = (
-        needed.where(holds_low | holds_high)
-        .groupBy(*keys, F.col("_q.i").alias("_i"))
+        ranked.select(*keys, "v", F.inline(F.filter(F.array(*picks), lambda q: q["_low"] | q["_high"])))
+        .groupBy(*keys, "_i")
         .agg(
-            F.first(h).alias("_h"),
-            F.max(F.when(holds_low, F.col("v"))).alias("_v_low"),
-            F.max(F.when(holds_high, F.col("v"))).alias("_v_high"),
+            F.first("_h").alias("_h"),
+            F.max(F.when(F.col("_low"), F.col("v"))).alias("_v_low"),
+            F.max(F.when(F.col("_high"), F.col("v"))).alias("_v_high"),
         )
         .withColumn("_value", F.col("_v_low") + (F.col("_h") - F.floor("_h")) * (F.col("_v_high") - F.col("_v_low")))
     )
@@ -89,21 +86,24 @@ def quantiles(ranked: DataFrame, keys: list[str], probs, kind: int, names) -> Da
     ])
 
 
-def box_stats_values(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Box statistics of column ``v`` per group of ``keys`` (no null values or keys).
+def ranked_overall(values: DataFrame) -> DataFrame:
+    """``ranked_values`` of column ``v`` over the whole table, for ``box_of_all`` and ``describe_values``."""
+    return ranked_values(values.select("v", F.lit(0).alias(_ALL)), [_ALL])
+
+
+def box_stats(ranked: DataFrame, keys: list[str]) -> DataFrame:
+    """Box statistics per group from its ranked values.
 
     Columns: keys, readings, q1, median, q3, lower_whisker, upper_whisker,
     outliers, mean.
     """
-    work_keys = keys or [_ALL]
-    if not keys:
-        values = values.withColumn(_ALL, F.lit(0))
-    ranked = ranked_values(values, work_keys)
-    quarts = quantiles(ranked, work_keys, QUARTILES, 5, ("q1", "median", "q3"))
+    quarts = quantiles(ranked, keys, QUARTILES, 5, ("q1", "median", "q3"))
+    if keys == [_ALL]:
+        quarts = F.broadcast(quarts)  # one row
     iqr = F.col("q3") - F.col("q1")
     low_fence, high_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    counted = ranked.select(*work_keys, "v", "_c")
-    out = counted.join(quarts, work_keys).groupBy(*work_keys).agg(
+    counted = ranked.select(*keys, "v", "_c")
+    return counted.join(quarts, keys).groupBy(*keys).agg(
         F.sum("_c").alias("readings"),
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("lower_whisker"),
@@ -112,7 +112,6 @@ def box_stats_values(values: DataFrame, keys: list[str]) -> DataFrame:
         .alias("outliers"),
         (F.sum(F.col("v") * F.col("_c")) / F.sum("_c")).alias("mean"),
     )
-    return out.drop(_ALL) if not keys else out
 
 
 def box_by_group(df: DataFrame, key: str, measure: str) -> DataFrame:
@@ -120,16 +119,24 @@ def box_by_group(df: DataFrame, key: str, measure: str) -> DataFrame:
     values = df.select(F.col(key), numeric(measure).alias("v")).where(
         F.col("v").isNotNull() & F.col(key).isNotNull()
     )
-    return box_stats_values(values, [key]).drop("mean")
+    return box_stats(ranked_values(values, [key]), [key]).drop("mean")
+
+
+def numbers(df: DataFrame, measure: str) -> DataFrame:
+    """The numeric values of ``measure`` as column ``v``."""
+    return df.select(numeric(measure).alias("v")).where(F.col("v").isNotNull())
 
 
 def box_overall(df: DataFrame, measure: str) -> DataFrame:
     """Box statistics and mean of ``measure`` over the whole table; one row always."""
-    values = df.select(numeric(measure).alias("v")).where(F.col("v").isNotNull())
-    stats = box_stats_values(values, [])
-    one = df.sparkSession.range(1).select(F.lit(0).alias("_k"))
+    return box_of_all(ranked_overall(numbers(df, measure)))
+
+
+def box_of_all(ranked: DataFrame) -> DataFrame:
+    """``box_overall`` from values that ``ranked_overall`` has ranked."""
+    one = ranked.sparkSession.range(1).select(F.lit(0).alias(_ALL))
     # Left join onto a single row keeps one row for empty input.
-    joined = one.join(stats.withColumn("_k", F.lit(0)), "_k", "left")
+    joined = one.join(box_stats(ranked, [_ALL]), _ALL, "left")
     return joined.select(
         F.coalesce(F.col("readings"), F.lit(0)).cast("long").alias("readings"),
         "q1", "median", "q3", "lower_whisker", "upper_whisker",
@@ -156,9 +163,11 @@ def box_outliers(df: DataFrame, key: str, measure: str) -> DataFrame:
     )
 
 
-def describe_values(values: DataFrame) -> DataFrame:
+def describe_values(values: DataFrame, ranked: DataFrame) -> DataFrame:
     """count, mean, std (sample), min, q25, median, q75, max of column ``v``; one row always.
 
+    ``ranked`` is ``ranked_overall`` of the same values.
+
     Quartiles are exact type-7 quantiles from the same rank machinery as the
     box plots, so no task holds all of the values.
     """
@@ -166,7 +175,6 @@ def describe_values(values: DataFrame) -> DataFrame:
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"),
     ).withColumn(_ALL, F.lit(0))
-    ranked = ranked_values(values.withColumn(_ALL, F.lit(0)), [_ALL])
     quarts = quantiles(ranked, [_ALL], QUARTILES, 7, ("q25", "median", "q75"))
     return moments.join(quarts, _ALL, "left").select(
         "count", "mean", "std", "min", "q25", "median", "q75", "max",
@@ -174,4 +182,5 @@ def describe_values(values: DataFrame) -> DataFrame:
 
 
 def describe_measure(df: DataFrame, measure: str) -> DataFrame:
-    return describe_values(df.select(numeric(measure).alias("v")).where(F.col("v").isNotNull()))
+    values = numbers(df, measure)
+    return describe_values(values, ranked_overall(values))

@@ -124,12 +124,15 @@ def executive_view(spark: SparkSession, data_dir: str, table: str = "ws302_sonid
     """
     use_utc(spark)
     rows = filter_time_range(read_table(spark, data_dir, table), start, end)
-    values = measure_values(rows, measure)
+    # Written once: the series, the ranks and both kinds of quantiles read the numbers.
+    values = cut(measure_values(rows, measure), "values")
+    numbers = values.select(F.col("value").alias("v"))
+    ranked = dist.ranked_overall(numbers)
     moving = moving_mean(values, "value", newest_first())
     return stack([
         figure(values, "series", None, _time_text(), "value"),
         figure(moving.where(F.col("moving_avg").isNotNull()), "moving_average", None, _time_text(), "moving_avg"),
-        wide_figure(dist.box_overall(rows, measure), "box", BOX_STATS + ("mean",)),
+        wide_figure(dist.box_of_all(ranked), "box", BOX_STATS + ("mean",)),
         figure(agg.hourly_profile(rows, measure), "hourly_profile", None, "hour", "mean_value"),
-        wide_figure(dist.describe_measure(rows, measure), "statistics", DESCRIBE_STATS),
+        wide_figure(dist.describe_values(numbers, ranked), "statistics", DESCRIBE_STATS),
     ])
