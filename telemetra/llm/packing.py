@@ -2,8 +2,9 @@
 
 Minimum bin slack: each window starts with the longest waiting piece, and a
 subset-sum programme over a bitset of reachable lengths picks the multiset of
-waiting lengths that comes closest to the room left.  Documents longer than a
-window first give their full windows; what is left of them waits with the rest.
+waiting lengths that comes closest to the room left.  Where that leaves a gap,
+one more piece is cut to fill it.  Documents longer than a window first give
+their full windows; what is left of them waits with the rest.
 """
 
 from __future__ import annotations
@@ -60,31 +61,33 @@ def closest_fill(counts: dict[int, int], lengths: list[int], room: int) -> dict[
     return taken
 
 
-def fill_windows(counts: dict[int, int], window: int) -> Iterator[dict[int, int]]:
-    """Windows as {length: pieces}, taken out of ``counts``, while they can be filled to the last token.
+def fill_windows(counts: dict[int, int], window: int) -> Iterator[tuple[dict[int, int], int, int]]:
+    """Full windows as ({length: pieces}, length of one more piece, tokens of it that fill the rest).
 
-    A choice is repeated for as long as its lengths last.  What can't fill a
-    window stays in ``counts``.
+    They are taken out of ``counts``.  A window whose closest fill leaves a gap
+    takes the gap's tokens from the longest piece still waiting, and the rest of
+    that piece waits on.  A choice is repeated for as long as its lengths last.
+    Pieces that don't make up a window together stay in ``counts``.
     """
-    lengths = sorted((k for k, n in counts.items() if n), reverse=True)
-    skipped: dict[int, int] = {}
-    while lengths:
+    while lengths := sorted((k for k, n in counts.items() if n), reverse=True):
         longest = lengths[0]
         counts[longest] -= 1
         taken = closest_fill(counts, [k for k in lengths if counts[k]], window - longest)
         counts[longest] += 1
         taken[longest] = taken.get(longest, 0) + 1
-        if sum(k * n for k, n in taken.items()) < window:
-            skipped[longest] = counts.pop(longest)  # no choice fills a window that starts with it
-            lengths.pop(0)
-            continue
-        for _ in range(min(counts[k] // n for k, n in taken.items())):
-            yield taken
-            for k, n in taken.items():
-                counts[k] -= n
-        lengths = [k for k in lengths if counts[k]]
-    counts.clear()
-    counts.update(skipped)
+        gap = window - sum(k * n for k, n in taken.items())
+        # What is left is longer than the gap, or it would have been taken.
+        cut = next((k for k in lengths if counts[k] > taken.get(k, 0)), 0) if gap else 0
+        if gap and not cut:
+            return
+        needed = {**taken, cut: taken.get(cut, 0) + 1} if gap else taken
+        times = min(counts[k] // n for k, n in needed.items())
+        for k, n in needed.items():
+            counts[k] -= n * times
+        if gap:
+            counts[cut - gap] = counts.get(cut - gap, 0) + times
+        for _ in range(times):
+            yield taken, cut, gap
 
 
 def cut_points(total: int, window: int) -> list[int]:
@@ -115,14 +118,18 @@ class Packer:
             self.waiting[n_tokens - full].append((document, full))
 
     def pack(self) -> None:
-        """Fill every window that the waiting pieces can fill exactly."""
+        """Fill windows for as long as the waiting pieces make up a whole one."""
         counts = {k: len(v) for k, v in self.waiting.items() if v}
-        for taken in fill_windows(counts, self.window):
+        for taken, cut, gap in fill_windows(counts, self.window):
             offset = 0
             for length, n in taken.items():
                 for _ in range(n):
                     self.pieces.append((*self.waiting[length].pop(), length, self.next, offset))
                     offset += length
+            if gap:
+                document, start = self.waiting[cut].pop()
+                self.pieces.append((document, start, gap, self.next, offset))
+                self.waiting[cut - gap].append((document, start + gap))
             self.next += 1
 
     def finish(self) -> None:

@@ -42,6 +42,21 @@ def test_packer_places_every_token_once():
         assert all(size == 64 or size & (size - 1) == 0 for size in filled.values())
 
 
+def test_few_documents_are_cut():
+    """A window cuts one piece at most, also where many have one length and nothing fits beside them."""
+    rng = random.Random(3)
+    for sizes in ([700] * 500, [rng.randrange(1, 1025) for _ in range(500)], [1024] * 5 + [600] * 300 + [3] * 50):
+        packer = packing.Packer(0)
+        for i, size in enumerate(sizes):
+            packer.add(i, size)
+        packer.pack()
+        windows = packer.next
+        assert sum(sizes) - 1024 * windows == sum(k * len(v) for k, v in packer.waiting.items()) < 1024
+        packer.finish()
+        cuts = Counter(p[0] for p in packer.pieces if p[3] < windows)
+        assert len([p for p in packer.pieces if p[3] < windows]) - len(cuts) <= windows
+
+
 def test_ids_equal_the_library(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     library.encode_special_tokens = True
