@@ -1,10 +1,12 @@
 """Near-duplicate documents by SimHash, with pigeonring filtering of candidates.
 
-A fingerprint's bits are split into three segments on a ring.  If two
-fingerprints differ in at most two bits, then from some segment on, every chain
-of 1, 2 and 3 consecutive segments differs in at most its share of the two
-bits: 0, 1 and 2.  Candidates share a segment and must pass each longer chain
-before the full Hamming distance is taken.
+A fingerprint's bits are split into segments on a ring.  If two fingerprints
+differ in at most two bits, then from some segment on, every chain of
+consecutive segments differs in at most its share of the two bits: none up to
+nearly half the ring, then one, and two in all.  Candidates share a chain that
+may not differ and must pass the longer ones before the full Hamming distance is
+taken.  The more fingerprints there are, the more segments the ring has, so that
+few share a chain by chance.
 """
 
 from __future__ import annotations
@@ -20,10 +22,13 @@ from pyspark.sql import functions as F
 from telemetra.llm.components import components
 from telemetra.session import cut, read_table
 
-#: First bit (from the left) and width of each segment.
-SEGMENTS = ((0, 22), (22, 21), (43, 21))
+#: Numbers of segments that a ring may have, and the bits of its chains that may not differ.
+RINGS = {3: 21, 8: 24, 16: 28, 32: 30}
 
-#: Fingerprints that may share a segment and still be compared with each other.
+#: Fingerprints that share a chain by chance, at most; beyond that the ring gets more segments.
+BY_CHANCE = 4
+
+#: Fingerprints that may share a chain and still be compared with each other.
 CROWD = 64
 
 
@@ -65,20 +70,30 @@ def _leading(bits: Column, n: int) -> Column:
     return F.shiftrightunsigned(bits, 64 - n)
 
 
-def close_pairs(prints: DataFrame) -> DataFrame:
+def ring_size(fingerprints: int) -> int:
+    """Segments for a number of distinct fingerprints."""
+    return next((m for m, bits in RINGS.items() if fingerprints <= BY_CHANCE << bits), max(RINGS))
+
+
+def close_pairs(prints: DataFrame, segments: int | None = None) -> DataFrame:
     """Links (``a``, ``b``) that connect all of ``prints`` (``id``, ``bits``) at two or fewer differing bits.
 
-    ``bits`` must be distinct.  A segment shared by more than ``CROWD``
-    fingerprints would give a quadratic number of pairs.  Those fingerprints
-    are linked exactly without pairs: two of them differ in at most two bits
-    exactly if some value lies within one bit of both, so all that lie within
-    one bit of a value (65 at most) are linked to the first of them.
+    ``bits`` must be distinct.  Where texts are much alike, thousands of
+    fingerprints can share a chain, which would give a quadratic number of
+    pairs.  From ``CROWD`` on they are linked exactly without pairs: two of them
+    differ in at most two bits exactly if some value lies within one bit of
+    both, so all that lie within one bit of a value (65 at most) are linked to
+    the first of them.
     """
+    segments = segments or ring_size(prints.count())
+    borders = [64 * i // segments for i in range(segments)]
+    equal = (segments + 1) // 2 - 1  # segments of a chain that may not differ
+    widths = [(borders[(i + equal) % segments] - first) % 64 for i, first in enumerate(borders)]
     ring = F.explode(
         F.array(
             *(
                 F.struct(F.lit(i).alias("segment"), _leading(_rotated(F.col("bits"), first), width).alias("key"), _rotated(F.col("bits"), first).alias("turned"))
-                for i, (first, width) in enumerate(SEGMENTS)
+                for i, (first, width) in enumerate(zip(borders, widths))
             )
         )
     )
@@ -88,8 +103,7 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     calm = keyed.join(crowded, ["segment", "key"], "left_anti")
     a, b = calm.alias("a"), calm.alias("b")
     differ = F.col("a.turned").bitwiseXOR(F.col("b.turned"))
-    two = sum(width for _, width in SEGMENTS[:2])  # no chain of two segments is longer
-    chain = F.bit_count(_leading(differ, two - 1)) <= 1
+    chain = F.bit_count(_leading(differ, 64 - -(-64 // segments))) <= 1  # all segments but the last, which is never wider
     pairs = a.join(
         b,
         (F.col("a.segment") == F.col("b.segment")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")) & chain & (F.bit_count(differ) <= 2),
@@ -137,9 +151,9 @@ def first_of_each_group(docs: DataFrame) -> DataFrame:
     rows = cut(docs.select("*", F.monotonically_increasing_id().alias("_row"), fingerprint(F.col("text")).alias("_bits")), "fingerprints")
     grouped = _grouped(rows.select(F.col("_row").alias("id"), F.col("_bits").alias("bits"), "doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "id"))
-    stays = grouped.groupBy("component_id").agg(first["id"].alias("stays"), F.count("*").alias("n")).where("n > 1")
+    stay = grouped.groupBy("component_id").agg(first["id"].alias("id"))
     # The others are few and without texts.  While their written list is small, Spark sends it to the texts; beyond that it joins by row.
-    others = cut(grouped.join(stays, "component_id").where("id <> stays").select(F.col("id").alias("_row")), "others")
+    others = cut(grouped.select("id").join(stay, "id", "left_anti").select(F.col("id").alias("_row")), "others")
     return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 

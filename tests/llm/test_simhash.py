@@ -46,9 +46,23 @@ def test_groups_of_fingerprints(spark, monkeypatch):
                 base ^= 1 << rng.randrange(64)
     ids = rng.sample(range(1000), len(values))
     prints = [(i, v - (1 << 64) if v >> 63 else v) for i, v in zip(ids, values)]
-    links = simhash.close_pairs(spark.createDataFrame(prints, "id long, bits long"))
-    found = {r.node: r.root for r in simhash.components(links).collect()}
-    assert {i: found.get(i, i) for i, _ in prints} == plain_groups(prints)
+    want = plain_groups(prints)
+    for segments in (None, *simhash.RINGS):
+        links = simhash.close_pairs(spark.createDataFrame(prints, "id long, bits long"), segments)
+        found = {r.node: r.root for r in simhash.components(links).collect()}
+        assert {i: found.get(i, i) for i, _ in prints} == want
+
+
+def test_rings():
+    """Any two differing bits leave an equal chain somewhere, of the stated width."""
+    for segments, bits in simhash.RINGS.items():
+        borders, equal = [64 * i // segments for i in range(segments)], (segments + 1) // 2 - 1
+        chains = [(first, (borders[(i + equal) % segments] - first) % 64) for i, first in enumerate(borders)]
+        assert min(width for _, width in chains) == bits
+        for x in range(64):
+            for y in range(64):
+                assert any((x - first) % 64 >= width and (y - first) % 64 >= width for first, width in chains)
+    assert [simhash.ring_size(n) for n in (0, 10**6, 10**7, 10**9, 10**12)] == [3, 3, 8, 16, 32]
 
 
 def test_documents(spark):
