@@ -43,7 +43,7 @@ OTHER_WORDS = 0.1
 
 NEIGHBOURS = 15
 BLOCK = 64
-FIRST_BLOCKS = 4
+FIRST_BLOCKS = 2
 THRESHOLD = 0.3
 
 #: Words whose telling terms a task remembers; bounds memory only.
@@ -132,8 +132,9 @@ class ToxicityModel:
         self.idf = np.array([*(weight for weight in self.telling.values()), *(OTHER_WORDS * idf(n) for n in found.values())])
         self.telling = {term: k for k, term in enumerate(self.telling)}
         self.known: dict[str, tuple[str, ...]] = {}  # telling terms of recent words
+        # Similar examples share a block, which keeps the bounds of the others low: those with one telling term, or else of one language.
         matched = [(i, *self.vector(words), label) for i, words, _, label in examples]
-        matched.sort(key=lambda x: x[1][x[2].argmax()])  # similar examples share a block
+        matched.sort(key=lambda x: (min(x[1][x[2].argmax()], len(self.telling)), x[1][self.idf[x[1]].argmin()]))
         self.index = BlockMaxIndex([(rows, weights) for _, rows, weights, _ in matched], len(self.idf))
         sizes = Counter(label for *_, label in examples)
         stands_for = {1: toxic_share / max(1, sizes[1]), 0: (1 - toxic_share) / max(1, sizes[0])}
