@@ -1,4 +1,4 @@
-"""What happens between successive readings of a source: silences, episodes and hourly series.
+"""What happens between successive readings of a source: silences, episodes, alarms and hourly series.
 
 A window over all readings of one source would put a source that sends a third
 of all data on one task.  So time is cut into slices.  Whatever lies within a
@@ -97,6 +97,45 @@ def episodes(levels: DataFrame, key: str, least: float, gap: dt.timedelta = HOUR
     )
 
 
+def alarms(levels: DataFrame, key: str, raise_at: float, clear_below: float, width: dt.timedelta = 6 * HOUR) -> DataFrame:
+    """Alarms that a level of ``raise_at`` raises and only one under ``clear_below`` clears.
+
+    Levels between the two change nothing, so a value that swings around one
+    limit doesn't raise an alarm again and again.  ``levels`` holds ``key``,
+    ``time`` and ``level``, none null; of several levels at one time the highest
+    counts.  Returns ``key``, ``raised_at``, ``cleared_at`` (null while the
+    alarm lasts), ``hours``, ``peak_level`` and the earliest ``peak_time``.
+
+    Within a slice of ``width``, each clearing level ends a part.  The last part
+    of a slice may go on in the next; only it and the first are compared across
+    slices.
+    """
+    moments = levels.groupBy(key, "time").agg(F.max("level").alias("level"))
+    clears = F.col("level") < clear_below
+    here = Window.partitionBy(key, "_slice").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        moments.where((F.col("level") >= raise_at) | clears).withColumn("_slice", _slice("time", width))
+        .withColumn("_part", F.coalesce(F.sum(clears.cast("long")).over(here), F.lit(0)))
+        .groupBy(key, "_slice", "_part").agg(
+            F.min(F.when(~clears, F.col("time"))).alias("raised_at"), F.min(F.when(clears, F.col("time"))).alias("cleared_at"),
+            F.min(F.when(~clears, F.struct((-F.col("level")).alias("minus"), "time"))).alias("peak"),
+        )
+        .where(F.col("raised_at").isNotNull() | (F.col("_part") == 0))
+        # A part that neither begins nor ends its slice is complete and stays by itself.
+        .withColumn("_alone", F.when((F.col("_part") > 0) & F.col("cleared_at").isNotNull(), F.struct("_slice", "_part")))
+    )
+    across = Window.partitionBy(key, "_alone").orderBy("_slice", "_part")
+    return (
+        parts.withColumn("_new", (~F.lag(F.col("cleared_at").isNull(), 1, False).over(across)).cast("long"))
+        .withColumn("_alarm", F.sum("_new").over(across))
+        .groupBy(key, "_alone", "_alarm").agg(
+            F.min("raised_at").alias("raised_at"), F.max("cleared_at").alias("cleared_at"), F.min("peak").alias("peak"))
+        .where(F.col("raised_at").isNotNull())
+        .select(key, "raised_at", "cleared_at", (_between("raised_at", "cleared_at") / _micros(HOUR)).alias("hours"),
+                (-F.col("peak.minus")).alias("peak_level"), F.col("peak.time").alias("peak_time"))
+    )
+
+
 def fill_hours(hourly: DataFrame, keys: list[str], longest: int) -> DataFrame:
     """``hourly`` (``keys``, ``hour``, ``value``, ``readings``) with gaps of up to ``longest`` hours filled.
 

@@ -147,3 +147,19 @@ def test_spans_of_a_busy_source_cross_slices(spark):
     assert {(r.Address, r.readings) for r in found} == {("busy", 2000), *((f"a{i}", 150) for i in range(40))}
     gaps = continuity.silences(levels, ["Address"], dt.timedelta(minutes=59)).where("silent_until IS NOT NULL")
     assert gaps.count() == 40 * 149
+
+
+def test_alarms_of_a_busy_source_cross_slices(spark):
+    """Values between both limits neither raise nor clear; an alarm may last for days or for good."""
+    start = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
+    at = lambda minutes: start + dt.timedelta(minutes=minutes)
+    rows = [("busy", at(i), 1200.0 if i == 700 else 900.0 if i < 4000 else 700.0) for i in range(5000)]
+    rows += [("swings", at(i), 1000.0 if i % 2 else 999.0) for i in range(3000)]
+    rows += [("short", at(60 * i), 1500.0 if i % 3 == 0 else 500.0) for i in range(100)]
+    rows += [("calm", at(i), 999.0) for i in range(50)]
+    found = continuity.alarms(spark.createDataFrame(rows, "device string, time timestamp, level double"), "device", 1000.0, 800.0)
+    minutes = lambda c: ((F.unix_micros(c) - int(start.timestamp()) * 10**6) / 60_000_000).cast("int")
+    got = sorted(map(tuple, found.select("device", minutes("raised_at"), minutes("cleared_at"), "peak_level").collect()), key=str)
+    want = [("busy", 700, 4000, 1200.0), ("swings", 1, None, 1000.0)]
+    want += [("short", 180 * i, 180 * i + 60 if i < 33 else None, 1500.0) for i in range(34)]
+    assert got == sorted(want, key=str)
