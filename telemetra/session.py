@@ -61,16 +61,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
+def spread_if_narrow(df: DataFrame, table: DataFrame | None = None) -> DataFrame:
     """Spread rows over the cluster's cores when the input has fewer partitions.
 
     A topic dump in one unsplittable file, or a topic with few partitions,
     arrives as a handful of partitions while decoding JSON is CPU-bound.
     Inputs that already have at least one partition per core (any large
-    input) are returned unchanged, so no shuffle is added at scale.
+    input) are returned unchanged, so no shuffle is added at scale.  A stream
+    has no partitions before it runs; ``table`` is then the same input as a table.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if (df if table is None else table).rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

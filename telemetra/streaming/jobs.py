@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from telemetra.families import EM310, EM500, FAMILIES, WS302, Family
 from telemetra.operators import ingest
-from telemetra.session import cut, run_dir, table_path, use_utc
+from telemetra.session import cut, read_table, run_dir, spread_if_narrow, table_path, use_utc
 from telemetra.sources.tables import stored_columns
 from telemetra.streaming import aggregates as agg
 from telemetra.streaming import history
@@ -39,6 +39,11 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _envelope_stream(spark, table_path(data_dir, "envelopes"), max_files_per_trigger=FILES_PER_BATCH)
 
 
+def _spread_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic for streams that decode it before they combine anything."""
+    return spread_if_narrow(_topic(spark, data_dir), read_table(spark, data_dir, "envelopes"))
+
+
 def read_envelope_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic record from the earliest, with its position and value as text."""
     out = run_dir(spark, "topic-copy")
@@ -167,7 +172,7 @@ def stream_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_loudest_locations(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Mean LAeq per address over the sound readings accepted from the topic so far."""
-    rows = agg.accepted_sound(_topic(spark, data_dir), now)
+    rows = agg.accepted_sound(_spread_topic(spark, data_dir), now)
     return _complete(spark, "live-loudest", agg.running_mean_by_address(rows)) \
         .select("Address", "mean_laeq", "readings")
 
@@ -179,7 +184,7 @@ def stream_rejection_counts(spark: SparkSession, data_dir: str, now=None) -> Dat
     exactly-once file sink); the second counts the quarantine as it grows.
     """
     out = run_dir(spark, "quarantine")
-    prepared = ingest.prepare_records(_topic(spark, data_dir), now)
+    prepared = ingest.prepare_records(_spread_topic(spark, data_dir), now)
     rejected = ingest.rejected_records(prepared)
     rejected.writeStream.format("parquet").option("path", f"{out}/rejected") \
         .option("checkpointLocation", f"{out}/_checkpoint_rejected").trigger(availableNow=True) \
