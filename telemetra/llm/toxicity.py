@@ -43,11 +43,10 @@ OTHER_WORDS = 0.1
 
 NEIGHBOURS = 15
 BLOCK = 64
+FREQUENT = 0.2  # share of the examples that have a frequent term
 FIRST_BLOCKS = 2
 THRESHOLD = 0.3
 
-#: Words whose telling terms a task remembers; bounds memory only.
-KEEP_WORDS = 500_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -77,16 +76,25 @@ class BlockMaxIndex:
     """Finds the examples with the highest dot product, exactly.
 
     ``vectors`` are (terms, weights) arrays, with terms below ``n_terms`` and
-    weights above 0.
+    weights above 0.  The few terms that many examples have make up most of the
+    postings; their weights form a matrix instead, which is multiplied at once.
     """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, block: int = BLOCK):
         self.n, self.blocks = len(vectors), -(-len(vectors) // block)
         examples = np.repeat(np.arange(self.n), [len(rows) for rows, _ in vectors])
         rows = np.concatenate([np.zeros(0, np.int64), *(rows for rows, _ in vectors)])
+        weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])
+        frequent = np.flatnonzero(np.bincount(rows, minlength=n_terms) > self.n * FREQUENT)
+        self.line = np.full(n_terms, -1)  # of a frequent term in the matrix
+        self.line[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), self.n))
+        dense = self.line[rows] >= 0
+        self.matrix[self.line[rows[dense]], examples[dense]] = weights[dense]
+        self.first = np.arange(0, self.n, block)
+        rows, examples, weights = rows[~dense], examples[~dense], weights[~dense]
         order = np.lexsort((examples, rows))
-        rows, self.examples = rows[order], examples[order]
-        self.weights = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])[order]
+        rows, self.examples, self.weights = rows[order], examples[order], weights[order]
         # A run holds the examples of one block that have one term.
         self.starts = np.flatnonzero(np.diff(rows * self.blocks + self.examples // block, prepend=-1))
         self.ends = np.append(self.starts[1:], len(rows))
@@ -96,10 +104,15 @@ class BlockMaxIndex:
 
     def nearest(self, rows: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[float, int]]:
         """Up to ``k`` (product, example) pairs above 0, highest first, ties to the first example."""
+        line = self.line[rows]
+        dense = line >= 0
+        frequent = np.zeros(len(self.matrix))
+        frequent[line[dense]] = weights[dense]
+        products, least = frequent @ self.matrix, 0.0
+        rows, weights = rows[~dense], weights[~dense]
         runs, own = _spread(self.of_term[rows], self.of_term[rows + 1], weights)
         at = self.block[runs]
-        bounds = np.bincount(at, own * self.highest[runs], self.blocks)
-        products, least = np.zeros(self.n), 0.0
+        bounds = np.maximum.reduceat(products, self.first) + np.bincount(at, own * self.highest[runs], self.blocks)
         order = np.argsort(-bounds, kind="stable")
         # The most promising blocks first; of the others only those that can still hold one of the nearest.
         for part in (order[:FIRST_BLOCKS], order[FIRST_BLOCKS:]):
@@ -126,12 +139,11 @@ class ToxicityModel:
         examples = list({(frozenset(words.items()), label): (i, words, least, label) for i, words, least, label in reversed(rows) if words}.values())[::-1]
         idf = lambda n: math.log((1 + len(examples)) / (1 + n)) + 1
         self.telling = self._telling(examples, idf)
-        self.stems = {term for term, _ in self.telling}
+        self.beginnings = {term[: STEMS[0]] for term, _ in self.telling}
         found = Counter(word for _, words, *_ in examples for word in words)
         self.words = {word: k for k, word in enumerate(found, len(self.telling))}
         self.idf = np.array([*(weight for weight in self.telling.values()), *(OTHER_WORDS * idf(n) for n in found.values())])
         self.telling = {term: k for k, term in enumerate(self.telling)}
-        self.known: dict[str, tuple[str, ...]] = {}  # telling terms of recent words
         # Similar examples share a block, which keeps the bounds of the others low: those with one telling term, or else of one language.
         matched = [(i, *self.vector(words), label) for i, words, _, label in examples]
         matched.sort(key=lambda x: (min(x[1][x[2].argmax()], len(self.telling)), x[1][self.idf[x[1]].argmin()]))
@@ -176,17 +188,11 @@ class ToxicityModel:
 
     def vector(self, words: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of a text's unit vector; empty if no example has any of its words."""
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > KEEP_WORDS:
-                self.known.clear()
-            for i, (word, own) in enumerate(zip(words, found)):
-                if own is None:
-                    found[i] = self.known[word] = tuple(t for t in terms(word) if t in self.stems)
         uses: Counter = Counter()
-        for own, n in zip(found, words.values()):
-            for term in own:
-                uses[term] += n
+        for word in words:
+            if word[: STEMS[0]] in self.beginnings:
+                for term in terms(word):
+                    uses[term] += words[word]
         telling = [row for term, n in uses.items() for k in range(1, min(n, MOST_USES) + 1) if (row := self.telling.get((term, k))) is not None]
         others = [(row, n) for row, n in zip(map(self.words.get, words), words.values()) if row is not None]
         rows = np.array(telling + [row for row, _ in others], np.int64)
