@@ -147,7 +147,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document.
 
     A third of the documents, by a checksum of their id, is held out: nothing
-    is learnt from them, so they measure accuracy.
+    is learnt from them, so they measure accuracy.  Null texts and those without
+    a letter are ``und`` with a score of 0.  Where languages are equally likely,
+    the first in the alphabet is returned.  Texts of any length are read whole.
     """
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -134,7 +134,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``component_id`` is the smallest id reachable over links between
     fingerprints at two or fewer differing bits.  Texts without words have
     fingerprint 0 and are linked like any others.  Equal fingerprints are
-    compared once, so any number of copies costs one comparison.
+    compared once, so any number of copies costs one comparison.  A row without
+    an id belongs to the group of an equal fingerprint that has one, or else to
+    none.
     """
     prints = cut(docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle).alias("bits")), "fingerprints")
     return _grouped(prints).withColumnRenamed("id", "doc_id")
