@@ -25,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -45,6 +46,11 @@ FRAGMENTS = 16
 KEEP_WORDS = 200_000
 BLOCK_WORDS = 1_000_000
 
+#: Values of its longest column that a stored row of a block holds, and bytes that are buffered to write or read rows.
+#: Parquet counts bytes only every hundred rows, so rows must be short for that.
+ROW_VALUES = 1 << 14
+ROW_GROUP_BYTES = 16 << 20
+
 #: A word with the blank or line end before it.  Both tokenizers always start a token at a single blank or line
 #: end between visible characters; where white space is irregular, a part reaches up to the next such place.
 WORDS = re.compile(r"[ \n]\S++(?=[ \n]\S|\Z)|.+?(?<=\S)(?=[ \n]\S)|.+", re.DOTALL)
@@ -243,7 +249,10 @@ class Block:
         self.n_words += len(places)
 
     def take(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
-        """One row with all documents added since the last.  It names each distinct link once, with how often it occurs."""
+        """All documents added since the last, with each distinct link named once and how often it occurs.
+
+        Every column is one long list, cut into as many pieces as there are rows.
+        """
         sizes = np.array([len(places) for _, places, _ in self.rows], np.int64)
         words = np.concatenate([places for _, places, _ in self.rows] or [np.zeros(0, np.uint32)]).astype(np.int64)
         uses = np.bincount(words, minlength=len(self.groups))
@@ -255,15 +264,18 @@ class Block:
         totals = np.bincount(links, np.repeat(times, n_links), len(pairs)).astype(np.int64)
         counts = np.array(self.counts).reshape(-1, 3)[used]
         by_document = _sums(counts[words], sizes)
-        raw = lambda x: x.astype(np.uint32).tobytes()
+        parts = 1 + max(len(words), len(links), len(pairs)) // ROW_VALUES
+        pieces = lambda x: [x[len(x) * i // parts : len(x) * (i + 1) // parts] for i in range(parts)]
+        raw = lambda x: pa.array([piece.astype(np.uint32).tobytes() for piece in pieces(x)])
         columns = {
-            "block": pa.array([number], pa.int64()),
-            "pairs": pa.array([pairs]),
-            "times": pa.array([totals]),
-            "docs": pa.array([[i for i, *_ in self.rows]], pa.list_(id_type)),
-            **{name: pa.array([by_document[:, k]], pa.list_(pa.int64())) for k, name in enumerate(("n_a", "n_b", "n_groups"))},
-            "digests": pa.array([[d for *_, d in self.rows]], pa.list_(pa.string())),
-            "sizes": pa.array([raw(sizes)]), "words": pa.array([raw(words)]), "n_links": pa.array([raw(n_links)]), "links": pa.array([raw(links)]),
+            "block": pa.array([number] * parts, pa.int64()),
+            "part": pa.array(range(parts), pa.int32()),
+            "pairs": pa.array(pieces(pairs), pa.list_(pa.int64())),
+            "times": pa.array(pieces(totals), pa.list_(pa.int64())),
+            "docs": pa.array(pieces([i for i, *_ in self.rows]), pa.list_(id_type)),
+            **{name: pa.array(pieces(by_document[:, k]), pa.list_(pa.int64())) for k, name in enumerate(("n_a", "n_b", "n_groups"))},
+            "digests": pa.array(pieces([d for *_, d in self.rows]), pa.list_(pa.string())),
+            "sizes": raw(sizes), "words": raw(words), "n_links": raw(n_links), "links": raw(links),
         }
         self.rows, self.n_words = [], 0
         if len(self.groups) > KEEP_WORDS // 2:
@@ -280,20 +292,16 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def _finished(block: pa.Table, known: pa.Table) -> pa.Table:
     """One row per document of a block, given the corpus-wide count of each of its links and whether it is the best for its piece."""
-    names = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
-    parts = []
     order = np.argsort(known["pair"].to_numpy())
     figures = np.stack([known[c].to_numpy()[order].astype(np.int64) for c in ("best", "n")], axis=1)
-    for row in block.to_batches():
-        for k in range(row.num_rows):
-            cell = lambda name: row.column(name)[k]
-            sizes, words, n_links, links = (np.frombuffer(cell(c).as_py(), np.uint32).astype(np.int64) for c in ("sizes", "words", "n_links", "links"))
-            best, total = _sums(_sums(figures[links], n_links)[words], sizes).T
-            n_a, n_b, n_groups = (cell(c).values.to_numpy() for c in ("n_a", "n_b", "n_groups"))
-            # Walking along a group, each link but the last ends one token, or two where both end together.
-            columns = [cell("docs").values, n_a, n_b, n_groups, n_a + n_b - n_groups, best, total, cell("digests").values]
-            parts.append(pa.table(dict(zip(names, map(pa.array, columns)))))
-    return pa.concat_tables(parts)
+    block = block.sort_by("part")
+    sizes, words, n_links, links = (np.frombuffer(b"".join(block[c].to_pylist()), np.uint32).astype(np.int64) for c in ("sizes", "words", "n_links", "links"))
+    best, total = _sums(_sums(figures[links], n_links)[words], sizes).T
+    docs, n_a, n_b, n_groups, digests = (pc.list_flatten(block[c]) for c in ("docs", "n_a", "n_b", "n_groups", "digests"))
+    # Walking along a group, each link but the last ends one token, or two where both end together.
+    n_links = pc.subtract(pc.add(n_a, n_b), n_groups)
+    names = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return pa.table([docs, n_a, n_b, n_groups, n_links, pa.array(best), pa.array(total), digests], names)
 
 
 def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, range_bytes: int = RANGE, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -310,15 +318,15 @@ def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, range_bytes: i
     of more than ``range_bytes`` characters are split into byte ranges and
     aligned in several tasks; others are aligned where they are read.
 
-    Each task numbers its blocks of documents and keeps each distinct link of a
-    block once.  Only these meet the corpus-wide counts, so no table of all
+    Each task numbers its blocks of documents, keeps each distinct link of a
+    block once and stores a block as many short rows.  Only these meet the corpus-wide counts, so no table of all
     pairs is sent to a task and frequent pairs cost no more than others.
     """
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast((ranks, model))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = (
-        f"block long, pairs array<long>, times array<long>, docs array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, "
+        f"block long, part int, pairs array<long>, times array<long>, docs array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, "
         "digests array<string>, sizes binary, words binary, n_links binary, links binary"
     )
 
@@ -345,7 +353,7 @@ def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes, range_bytes: i
     long = F.coalesce(F.length("text"), F.lit(0)) > range_bytes
     short = docs.where(~long).select("doc_id", "text").mapInArrow(blocks(0), schema)
     whole = _long_documents(docs.where(long).select("doc_id", "text"), sent, range_bytes)
-    aligned = cut(short.unionByName(whole.mapInArrow(blocks(1), schema)), "aligned")
+    aligned = cut(short.unionByName(whole.mapInArrow(blocks(1), schema)), "aligned", row_group_bytes=ROW_GROUP_BYTES)
 
     asked = aligned.select("block", F.explode(F.arrays_zip("pairs", "times")).alias("p")).select("block", F.col("p.pairs").alias("pair"), F.col("p.times").alias("times"))
     piece = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -92,3 +93,14 @@ def test_documents(spark, model):
     for settings in ({}, {"range_bytes": 50, "block_words": 40}):
         assert Counter(map(tuple, alignment.align(docs, ranks, model, **settings).collect())) == want
     assert alignment.align(docs.limit(0), ranks, model).count() == 0
+
+
+def test_blocks_are_stored_as_short_rows(aligner):
+    """A file writer buffers a hundred rows before it counts their bytes, so no row may hold a whole block."""
+    block = alignment.Block(aligner)
+    for i in range(50):
+        block.add_text(i, " ".join(f"w{(i * 7 + k) % 5000}" for k in range(2000)))
+    rows = block.take(3, pa.int64()).to_pylist()
+    assert max(len(v) for row in rows for v in row.values() if isinstance(v, (bytes, list))) <= 4 * alignment.ROW_VALUES
+    assert sum(len(row["words"]) for row in rows) == 4 * 50 * 2000
+    assert [i for row in rows for i in row["docs"]] == list(range(50))
