@@ -78,32 +78,32 @@ class FamilyIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prepared = ingest.prepare_records(spread_if_narrow(batch), batch_clock(self.now), families=self.families)
-        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+        position = [c for c in POSITION if c in prepared.columns]
+        stored = ingest.stored_forms(prepared, self.families, batch_id, position).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # One pass gives, per partition, the records and each family's
             # accepted rows: a table bounded by the partition count.
             names = [f.name for f in self.families]
-            per_part = prepared.groupBy(F.spark_partition_id().alias("_pid")).agg(
+            per_part = stored.groupBy(F.spark_partition_id().alias("_pid")).agg(
                 F.count(F.lit(1)).alias("_records"),
-                *[F.count_if(F.col(ingest.ACCEPT_FLAG[n])).alias(n) for n in names],
+                *[F.count(n).alias(n) for n in names],
             ).collect()
             if not per_part or sum(r["_records"] for r in per_part) == 0:
                 return
-            position = [c for c in POSITION if c in prepared.columns]
             for fam in self.families:
                 offsets, running = {}, 0
                 for r in sorted(per_part, key=lambda r: r["_pid"]):
                     offsets[r["_pid"]] = running
                     running += r[fam.name]
-                rows = ingest.family_readings(prepared, fam)
+                rows = stored.where(F.col(fam.name).isNotNull()).select(*position, f"{fam.name}.*")
                 write_batch_readings(rows, self.path(fam.table), fam.table, batch_id, position, offsets)
-            write_batch(ingest.documents(prepared, self.families, batch_id), self.path("documents"), batch_id)
-            write_batch(ingest.rejected_records(prepared, position), self.path("rejected"), batch_id)
+            write_batch(stored.select(*position, F.inline("documents")), self.path("documents"), batch_id)
+            write_batch(ingest.rejected_records(stored, position), self.path("rejected"), batch_id)
             totals = [(n, sum(r[n] for r in per_part)) for n in names]
             counts = batch.sparkSession.createDataFrame([t for t in totals if t[1] > 0], "family string, n bigint")
             write_batch(counts, self.path("batch_counts"), batch_id)
         finally:
-            prepared.unpersist()
+            stored.unpersist()
 
 
 class ExportIngest:
@@ -203,17 +203,19 @@ class ClassifiedIngest:
         self.out_dir = out_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        flat = classify_batch(spread_if_narrow(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        flat = classify_batch(spread_if_narrow(batch))
+        # Only what is stored is kept while the outputs are written, not the decoded levels and the message.
+        flat = flat.select("target", *[c for c in flat.columns if c in set().union(*CLASSIFIED_COLUMNS.values())])
+        flat = flat.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if flat.isEmpty():
                 return
             for target, cols in CLASSIFIED_COLUMNS.items():
                 rows = flat.where(F.col("target") == target).select(*cols)
                 write_batch(rows, f"{self.out_dir}/{target}", batch_id)
-            all_cols = [c for c in flat.columns if c in set().union(*CLASSIFIED_COLUMNS.values())]
             docs = flat.select(
                 *POSITION, "target",
-                F.to_json(F.struct(*[c for c in all_cols if c not in POSITION]),
+                F.to_json(F.struct(*[c for c in flat.columns if c not in (*POSITION, "target")]),
                           {"ignoreNullFields": "false"}).alias("doc"),
             )
             write_batch(docs, f"{self.out_dir}/documents", batch_id)

@@ -14,7 +14,8 @@ from telemetra.operators import ingest
 from telemetra.session import run_dir
 from telemetra.sources.tables import stored_columns
 from telemetra.streaming import aggregates as agg
-from telemetra.streaming.ingest import checkpoint_path, start_family_ingest
+from telemetra.streaming import ingest as batches
+from telemetra.streaming.ingest import ClassifiedIngest, FamilyIngest, checkpoint_path, start_family_ingest
 from telemetra.streaming.sources import read_envelope_stream, stream_table
 from tests.conftest import as_bag
 
@@ -112,3 +113,23 @@ def test_default_time_is_one_clock_per_batch(spark):
     assert stored[0] == stored[1]
     assert before - dt.timedelta(seconds=1) <= stored[0] <= after + dt.timedelta(seconds=1)
     assert {r["offset"]: r["time"] for r in docs} == stored
+
+
+@pytest.mark.parametrize("handler", [ClassifiedIngest, FamilyIngest])
+def test_kept_batch_holds_only_what_is_stored(spark, monkeypatch, handler):
+    """Made-up sound readings, each with 6 kB under a key that no table has."""
+    value = F.format_string('{"time": "2024-11-01T10:00:00Z", "object": {"LAeq": "50"}, "log": "%s"}', F.repeat(F.sha2(F.col("id").cast("string"), 256), F.lit(100)))
+    batch = spark.range(300).select(value.alias("value"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    kept = []
+
+    def write(*args):
+        kept.append(sum(r.memSize() + r.diskSize() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        write_batch(*args)
+
+    write_batch = batches.write_batch
+    monkeypatch.setattr(batches, "write_batch", write)
+    spark.catalog.clearCache()
+    out = run_dir(spark, "kept")
+    handler(out)(batch, 0)
+    assert 0 < max(kept) < 300 * 1500
+    assert spark.read.parquet(f"{out}/{WS302.table}").count() == spark.read.parquet(f"{out}/documents").count() == 300
